@@ -149,7 +149,9 @@ def sheet_to_wide(rows: DataFrame, columns: DataFrame, sheet_ids: DataFrame | No
             "value",
         )
     )
-    return titled.groupBy("sheet_id", "_row_id").pivot("title").agg(F.first("value"))
+    wide = titled.groupBy("sheet_id", "_row_id").pivot("title").agg(F.first("value"))
+    every_row = rows.select("sheet_id", F.col("row_id").alias("_row_id"))
+    return every_row.join(wide, ["sheet_id", "_row_id"], "left")
 
 
 def template_outline(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -182,3 +184,13 @@ def land_raw_sheets(rows: DataFrame, catalog: DataFrame, run_ts: Column) -> Data
         F.to_json("cells").alias("cells_json"),
         run_ts.cast("timestamp").alias("extracted_at"),
     )
+
+
+def row_title_text(rows: DataFrame, columns: DataFrame, title: str) -> DataFrame:
+    """Per row, the text (display value, else value) of its cell under ``title``; null if none."""
+    chosen = title_columns(columns).where(F.col("title") == title).select(
+        "sheet_id", F.col("column_id").alias("_title_col")
+    )
+    joined = rows.select("sheet_id", "row_id", "cells").join(F.broadcast(chosen), "sheet_id", "left")
+    cell = cell_at(F.col("cells"), F.col("_title_col"))
+    return joined.select("row_id", F.coalesce(cell["displayValue"], cell["value"]).alias("name"))
