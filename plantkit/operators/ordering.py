@@ -26,7 +26,9 @@ def ordered_position(df: DataFrame, group_cols: list[str], order_col: str, parti
     counts = ranged.groupBy(*group_cols, "_range").agg(
         F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first")
     )
-    earlier = Window.partitionBy(*group_cols).orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy("_first").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     offsets = counts.select(*group_cols, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*group_cols, "_range").orderBy(order_col)
     numbered = ranged.withColumn("_local", F.row_number().over(within) - 1)
