@@ -19,7 +19,7 @@ from plantkit.operators import claims as cl
 from plantkit.operators import hierarchy as hi
 from plantkit.operators import metrics as me
 from plantkit.operators import tracker as tr
-from plantkit.session import fresh_path, use_utc
+from plantkit.session import cut_lineage, fresh_path, use_utc
 from plantkit.sources import records as rec
 from plantkit.sources import sheets as sh
 from plantkit.sources import stage
@@ -93,7 +93,8 @@ class ClaimSync:
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return cl.normalize_claim_fields(self.found, self.record_fields, self.field_map)
+        """Cleaned fields of every found claim, stored once: names, cells and the upsert share them."""
+        return cut_lineage(cl.normalize_claim_fields(self.found, self.record_fields, self.field_map))
 
     @cached_property
     def names(self) -> DataFrame:
@@ -117,12 +118,13 @@ class ClaimSync:
         return tr.exclude_archived(self.lookup.where(F.col("status") == "found"), self.deduped)
 
     @cached_property
-    def plan(self) -> DataFrame:
-        return tr.plan_upsert(self.active, self.deduped)
+    def batched(self) -> DataFrame:
+        """The add/update plan with write batches, stored once: every later output reads it."""
+        return cut_lineage(tr.assign_batches(tr.plan_upsert(self.active, self.deduped)))
 
     @cached_property
-    def batched(self) -> DataFrame:
-        return tr.assign_batches(self.plan)
+    def plan(self) -> DataFrame:
+        return self.batched.select("claim_id", "record_id", "source", "operation", "sheet_row_id")
 
     @cached_property
     def matches(self) -> DataFrame:
