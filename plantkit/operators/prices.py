@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plantkit.functions import dates, labels
 from plantkit.functions.text import decimal_or_null, is_decimal_text, truncated_int
+from plantkit.operators.ordering import broadcast_if_small
 from plantkit.session import cut_lineage
 from plantkit.sources.sheets import cell_at, price_sheets, title_columns
 
@@ -274,6 +275,34 @@ def enrich_from_history(changed: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def history_for(candidates: DataFrame, history: DataFrame, keys) -> DataFrame:
+    """History rows whose key (null-safe) occurs among the candidates.
+
+    The sheet candidates are few while the stored history grows without bound; the
+    candidates' distinct keys are broadcast after a size check, so the history is
+    filtered where it is read instead of being shuffled whole.
+    """
+    wanted = broadcast_if_small(candidates.select(*keys).distinct())
+    return history.join(wanted, _null_safe_on(history, wanted, keys), "left_semi")
+
+
+def sync_rows(candidates: DataFrame, history: DataFrame, tol: float = PRICE_TOLERANCE, observe=None) -> DataFrame:
+    """Rows to append: new keys whose price moved from the series' latest price, with attributes."""
+    series_history = history_for(candidates, history, SERIES_KEYS)
+    if observe:
+        candidates = observe(candidates, "candidates")
+    new_keys = new_price_keys(candidates, series_history)
+    if observe:
+        new_keys = observe(new_keys, "new_keys")
+    changed = changed_prices(new_keys, latest_price_per_series(series_history), tol)
+    if observe:
+        changed = observe(changed, "changed")
+    out = enrich_from_history(changed, history_for(candidates, history, ("GlobalPlantcode",)))
+    if observe:
+        out = observe(out, "appended")
+    return out
+
+
 def append_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Stored rows plus appended rows, aligned by column name, nothing deduplicated."""
     return history.select(*HISTORY_COLUMNS).unionByName(new_rows.select(*HISTORY_COLUMNS))

@@ -91,18 +91,11 @@ def plant_attributes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _sync(candidates: DataFrame, history: DataFrame, tol: float, observe: dict | None = None) -> DataFrame:
-    if observe is not None:
-        candidates = candidates.observe(observe["candidates"], F.count(F.lit(1)).alias("n"))
-    new_keys = ops.new_price_keys(candidates, history)
-    if observe is not None:
-        new_keys = new_keys.observe(observe["new_keys"], F.count(F.lit(1)).alias("n"))
-    changed = ops.changed_prices(new_keys, ops.latest_price_per_series(history), tol)
-    if observe is not None:
-        changed = changed.observe(observe["changed"], F.count(F.lit(1)).alias("n"))
-    out = ops.enrich_from_history(changed, history)
-    if observe is not None:
-        out = out.observe(observe["appended"], F.count(F.lit(1)).alias("n"))
-    return out
+    if observe is None:
+        return ops.sync_rows(candidates, history, tol)
+    return ops.sync_rows(
+        candidates, history, tol, lambda df, name: df.observe(observe[name], F.count(F.lit(1)).alias("n"))
+    )
 
 
 def price_sync(spark: SparkSession, base: str, tol: float = ops.PRICE_TOLERANCE) -> DataFrame:
