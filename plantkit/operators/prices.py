@@ -287,7 +287,12 @@ def history_for(candidates: DataFrame, history: DataFrame, keys) -> DataFrame:
 
 
 def sync_rows(candidates: DataFrame, history: DataFrame, tol: float = PRICE_TOLERANCE, observe=None) -> DataFrame:
-    """Rows to append: new keys whose price moved from the series' latest price, with attributes."""
+    """Rows to append: new keys whose price moved from the series' latest price, with attributes.
+
+    The candidates (sheet-sized) are stored once, since the key filters and the
+    diff all read them.
+    """
+    candidates = cut_lineage(candidates)
     series_history = history_for(candidates, history, SERIES_KEYS)
     if observe:
         candidates = observe(candidates, "candidates")
