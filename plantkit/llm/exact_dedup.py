@@ -7,6 +7,9 @@ normalized text, so a digest collision can never merge different texts:
 2. per digest and salt, so the copies of one hot text spread over many tasks,
 3. across the salts: one winner per salt, hence a bounded number of rows per text.
 
+Only hot texts, those that make up a thousandth of all rows or more, have several salts; the
+others are complete after step 2.
+
 The ids travel in the salted groups and are joined to the global result by their salt
 winner, so no task ever sees all members of a hot text.
 """
@@ -21,6 +24,8 @@ from plantkit.sources.tables import read_table
 
 # Rows with neighbouring ids tend to lie in the same file: sharing a salt lets step 1 combine them.
 IDS_PER_SALT_RUN = 256
+# A text is hot if it fills one in so many rows; there can be no more hot texts than that.
+HOT_TEXTS = 1000
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int | None = None) -> DataFrame:
@@ -33,19 +38,31 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     empty input gives an empty result.
     """
     salts = salts or max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    keyed = docs.select(F.col(id_col).alias("id"), ascii_lower(F.col(text_col)).alias("norm")).select(
-        "id",
-        "norm",
-        F.sha2("norm", 256).alias("digest"),
-        F.pmod(F.xxhash64(F.floor(F.col("id").cast("double") / IDS_PER_SALT_RUN)), F.lit(salts)).alias("salt"),
-    )
+    texts = docs.select(F.col(id_col).alias("id"), ascii_lower(F.col(text_col)).alias("norm"))
+    code = F.xxhash64("norm")
+    total = docs.count()
+    hot = [
+        r["code"]
+        for r in texts.groupBy(code.alias("code")).count().where((F.col("count") > 1) & (F.col("count") * HOT_TEXTS >= total)).collect()
+    ]
+    run = F.floor(F.col("id").cast("double") / IDS_PER_SALT_RUN)
     salted = (
-        keyed.groupBy("digest", "salt", "norm")
+        texts.select(
+            "id",
+            "norm",
+            F.sha2("norm", 256).alias("digest"),
+            F.when(code.isin(hot), F.pmod(F.xxhash64(run), F.lit(salts))).otherwise(-1).alias("salt"),
+        )
+        .groupBy("digest", "salt", "norm")
         .agg(F.collect_list(F.struct("id")).alias("members"))
         .withColumn("winner", F.array_max("members"))
     )
+    whole = salted.where("salt < 0").select(
+        "digest", F.col("winner").alias("keep"), F.size("members").cast("long").alias("group_size"), "members"
+    )
+    parts = salted.where("salt >= 0")
     groups = (
-        salted.groupBy("digest", "norm")
+        parts.groupBy("digest", "norm")
         .agg(
             F.collect_list("winner").alias("winners"),
             F.max("winner").alias("keep"),
@@ -53,13 +70,12 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         )
         .select("digest", "keep", "group_size", F.explode("winners").alias("winner"))
     )
-    left, right = salted.select("digest", "winner", "members").alias("l"), groups.alias("r")
-    matched = left.join(
-        right,
+    joined = parts.alias("l").join(
+        groups.alias("r"),
         (F.col("l.digest") == F.col("r.digest")) & F.col("l.winner.id").eqNullSafe(F.col("r.winner.id")),
     )
-    rows = matched.select(
-        "l.digest", "r.keep", "r.group_size", F.array_position("members", F.col("r.keep")).alias("at"), F.posexplode("members")
+    rows = whole.unionByName(joined.select("l.digest", "r.keep", "r.group_size", "l.members")).select(
+        "digest", "keep", "group_size", F.array_position("members", F.col("keep")).alias("at"), F.posexplode("members")
     )
     return rows.select(
         F.col("col.id").alias(id_col),
