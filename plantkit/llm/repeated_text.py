@@ -66,21 +66,30 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each anchor with the bytes that runs around it can reach."""
+    """Each anchor with the bytes that runs around it can reach, and their checksum.
+
+    Equal surroundings are written out once per batch; the other anchors name them by checksum.
+    """
+    import xxhash
+
     reach = LENGTH - ANCHOR_BYTES
     for batch in batches:
         rows = []
+        written = set()
         for digest, text, anchors in zip(*(batch.column(k).to_pylist() for k in range(3))):
-            data = (text or "").encode()
-            rows += [
-                (x["code"], digest, x["place"], data[max(0, x["place"] - reach) : x["place"]], data[x["place"] : x["place"] + LENGTH])
-                for x in anchors
-            ]
+            data = text.encode()
+            for anchor in anchors:
+                code, place = anchor["code"], anchor["place"]
+                before, after = data[max(0, place - reach) : place], data[place : place + LENGTH]
+                around = xxhash.xxh3_128_digest(len(before).to_bytes(2) + before + after)
+                rows.append((code, digest, place, around, *((None, None) if around in written else (before, after))))
+                written.add(around)
         for k in range(0, len(rows), ROWS_AT_ONCE):
             columns = zip(*rows[k : k + ROWS_AT_ONCE])
-            kinds = (pa.int64(), batch.schema.field(0).type, pa.int64(), pa.binary(), pa.binary())
+            kinds = (pa.int64(), batch.schema.field(0).type, pa.int64(), pa.binary(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, kinds)], names=["code", "digest", "place", "before", "after"]
+                [pa.array(c, t) for c, t in zip(columns, kinds)],
+                names=["code", "digest", "place", "around", "before", "after"],
             )
 
 
@@ -161,8 +170,15 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """``digest, start, end`` of repeated runs, from rows sorted by code."""
 
     def search(rows: pa.Table) -> pa.RecordBatch:
-        codes, places = rows["code"].to_numpy(), rows["place"].to_numpy()
-        before, after = rows["before"].to_pylist(), rows["after"].to_pylist()
+        # Equal surroundings are looked at once, and count as repeated if they are.
+        names = rows["around"].combine_chunks().dictionary_encode()
+        which = names.indices.to_numpy()
+        written = np.flatnonzero(rows["after"].is_valid().to_numpy())
+        chosen = np.zeros(len(names.dictionary), np.int64)
+        chosen[which[written]] = written
+        several = np.bincount(which) > 1
+        some = rows.take(pa.array(chosen))
+        codes, before, after = some["code"].to_numpy(), some["before"].to_pylist(), some["after"].to_pylist()
         reach = LENGTH - ANCHOR_BYTES
         right, right_common = order_suffixes(codes, after, LENGTH)
         left, left_common = order_suffixes(codes, [x[::-1] for x in before], reach)
@@ -177,12 +193,33 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             both = same_left[fits] * (len(codes) + 1) + same_right[fits]
             by = np.argsort(both, kind="stable")
             equal = both[by][1:] == both[by][:-1]
-            repeated[fits[by], d] = np.r_[equal, False] | np.r_[False, equal]
+            repeated[fits[by], d] = np.r_[equal, False] | np.r_[False, equal] | several[fits[by]]
         edges = np.diff(repeated.astype(np.int8), axis=1, prepend=0)
         row, low = np.nonzero(edges == 1)
-        _, high = np.nonzero(edges == -1)
+        high = np.nonzero(edges == -1)[1]
+
+        # Back to all anchors: every stretch of each one's surroundings.
+        stretches = np.bincount(row, minlength=len(codes))
+        begin = np.cumsum(stretches) - stretches
+        times = stretches[which]
+        anchor = np.repeat(np.arange(len(which)), times)
+        stretch = np.repeat(begin[which] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+        place = rows["place"].to_numpy()[anchor]
+        return merge(rows["digest"].combine_chunks(), anchor, place - high[stretch] + 1, place - low[stretch] + LENGTH)
+
+    def merge(digests: pa.Array, anchor: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        """Join the runs of each text that touch."""
+        names = digests.dictionary_encode()
+        text = names.indices.to_numpy()[anchor].astype(np.int64)
+        by = np.lexsort([start, text])
+        # Texts lie so far apart that runs of different ones never touch.
+        start, end = start[by] + (text[by] << 32), end[by] + (text[by] << 32)
+        upto = np.maximum.accumulate(end) if len(end) else end
+        first = np.flatnonzero(np.r_[True, start[1:] > upto[:-1]][: len(start)])
+        last = np.r_[first[1:] - 1, len(start) - 1][: len(first)]
+        text = start[first] >> 32
         return pa.RecordBatch.from_arrays(
-            [rows["digest"].combine_chunks().take(pa.array(row)), pa.array(places[row] - high + 1), pa.array(places[row] - low + LENGTH)],
+            [names.dictionary.take(pa.array(text)), pa.array(start[first] - (text << 32)), pa.array(upto[last] - (text << 32))],
             names=["digest", "start", "end"],
         )
 
@@ -261,7 +298,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = (
         texts.join(candidates, "digest")
         .select("digest", "text", "anchors")
-        .mapInArrow(_surroundings, "code long, digest binary, place long, before binary, after binary")
+        .mapInArrow(_surroundings, "code long, digest binary, place long, around binary, before binary, after binary")
         .repartition("code")
         .sortWithinPartitions("code")
         .mapInArrow(_repeated_runs, "digest binary, start long, end long")
