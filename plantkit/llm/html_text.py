@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
@@ -186,9 +187,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         # Articles named as such go first, then the element with most text.
         mass = rows.groupby("path")["chars"].sum()
         best = max(mass.index, key=lambda p: (p.rpartition(">")[2] in CONTAINERS and mass[p] > 0, mass[p], p))
-        wrapper: list[str] = []
-        for layout in sorted(rows["layout"].unique()):
-            wrapper = align(wrapper, layout.split("\n")) if wrapper else layout.split("\n")
+        wrapper = reduce(align, [layout.split("\n") if layout else [] for layout in sorted(rows["layout"].unique())])
         return pd.DataFrame({"host": [key[0]], "wrapper": [" ".join(wrapper)], "article": [best]})
 
     return (
