@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from plantkit.functions import fields as rules
 from plantkit.functions import labels
 from plantkit.functions.values import as_number, as_text, is_json_object
-from plantkit.operators.ordering import broadcast_if_small
 from plantkit.sources import records as rec
 
 # Labels read per record by the per-field reports.
@@ -182,7 +181,7 @@ def mapped_labels(record_fields: DataFrame, field_map: DataFrame) -> DataFrame:
 
 def normalize_claim_fields(found: DataFrame, record_fields: DataFrame, field_map: DataFrame) -> DataFrame:
     """Every mapped field of every found claim, cleaned by the formatting rules."""
-    labels_df = broadcast_if_small(mapped_labels(record_fields, field_map))
+    labels_df = mapped_labels(record_fields, field_map)
     parsed = found.select("claim_id", "record_id", rec.parse_fields(F.col("fields")).alias("_fields"))
     rows = parsed.crossJoin(labels_df)
     v = rec.field_value(F.col("_fields"), F.col("field_id"))

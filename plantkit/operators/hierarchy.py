@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from plantkit.operators.ordering import broadcast_if_small
 
 PHASE_LEVEL = 1
 TASK_LEVEL = 2
@@ -57,7 +56,7 @@ def expand_template(adds: DataFrame, phases: DataFrame, names: DataFrame) -> Dat
         F.when(F.col("level") == TASK_LEVEL, F.col("phase_index")).cast("int").alias("parent_index"),
         F.coalesce("task_name", F.lit("")).alias("task_name"),
     )
-    return adds.select("claim_id").crossJoin(broadcast_if_small(template)).select(
+    return adds.select("claim_id").crossJoin(template).select(
         "claim_id", "template_row_index", "level", "parent_index", "task_name"
     )
 

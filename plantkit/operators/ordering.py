@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a side only after checking its size; beyond the bound Spark joins it by shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+from plantkit.session import cut_lineage
 
 
 def ordered_position(df: DataFrame, group_cols: list[str], order_col: str, partitions: int | None = None) -> DataFrame:
@@ -22,7 +19,9 @@ def ordered_position(df: DataFrame, group_cols: list[str], order_col: str, parti
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group_cols, order_col).withColumn("_range", F.spark_partition_id())
+    # Stored once: the counts and the rows must come from the same ranges, and Spark samples
+    # the bounds of a range partitioning anew for every plan that reads it.
+    ranged = cut_lineage(df.repartitionByRange(n, *group_cols, order_col).withColumn("_range", F.spark_partition_id()))
     counts = ranged.groupBy(*group_cols, "_range").agg(
         F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first")
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from plantkit.functions import dates, labels
 from plantkit.functions.text import decimal_or_null, is_decimal_text, truncated_int
-from plantkit.operators.ordering import broadcast_if_small
 from plantkit.session import cut_lineage
 from plantkit.sources.sheets import cell_at, price_sheets, title_columns
 
@@ -282,7 +281,7 @@ def history_for(candidates: DataFrame, history: DataFrame, keys) -> DataFrame:
     candidates' distinct keys are broadcast after a size check, so the history is
     filtered where it is read instead of being shuffled whole.
     """
-    wanted = broadcast_if_small(candidates.select(*keys).distinct())
+    wanted = candidates.select(*keys).distinct()
     return history.join(wanted, _null_safe_on(history, wanted, keys), "left_semi")
 
 

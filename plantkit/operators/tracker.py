@@ -21,10 +21,13 @@ CLAIM_NAME_FORMULA = (
 
 
 def key_title(field_map: DataFrame) -> DataFrame:
-    """One row: the tracker title holding claim ids (target of the first 'Record ID#' pair)."""
-    return field_map.where(F.col("qb_field") == RECORD_ID_LABEL).agg(
-        F.min_by("ss_field", "pair_no").alias("key_title")
-    )
+    """One row: the tracker title holding claim ids (target of the first 'Record ID#' pair).
+
+    Without that pair no tracked claim could be recognized, so the run fails.
+    """
+    title = F.min_by("ss_field", "pair_no")
+    missing = F.raise_error(F.lit(f"the field mapping has no '{RECORD_ID_LABEL}' pair")).cast("string")
+    return field_map.where(F.col("qb_field") == RECORD_ID_LABEL).agg(F.coalesce(title, missing).alias("key_title"))
 
 
 def sheet_keys(catalog: DataFrame, columns: DataFrame, rows: DataFrame, field_map: DataFrame) -> DataFrame:
@@ -63,15 +66,18 @@ def exclude_archived(found: DataFrame, deduped: DataFrame) -> DataFrame:
 
 
 def plan_upsert(active: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Update the claims the tracker holds (at their first row); add the others."""
+    """Update the claims the tracker holds (at their first row); add the others.
+
+    A tracked claim may have no row id yet, when the sheet service has not acknowledged it.
+    """
     tracked = deduped.where(F.col("sheet_type") == "tracker").select(
-        "claim_id", F.col("row_id").alias("sheet_row_id")
+        "claim_id", F.col("row_id").alias("sheet_row_id"), F.lit(True).alias("tracked")
     )
     return active.join(tracked, "claim_id", "left").select(
         "claim_id",
         "record_id",
         "source",
-        F.when(F.col("sheet_row_id").isNotNull(), "update").otherwise("add").alias("operation"),
+        F.when(F.col("tracked"), "update").otherwise("add").alias("operation"),
         "sheet_row_id",
     )
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 from functools import cached_property
+from hashlib import md5
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkit.functions import fields as rules
@@ -19,13 +20,19 @@ from plantkit.operators import claims as cl
 from plantkit.operators import hierarchy as hi
 from plantkit.operators import metrics as me
 from plantkit.operators import tracker as tr
-from plantkit.session import cut_lineage, fresh_path, use_utc
+from plantkit.session import cut_lineage, fresh_path, shared_path, use_utc
 from plantkit.sources import records as rec
 from plantkit.sources import sheets as sh
 from plantkit.sources import stage
 from plantkit.sources.tables import read_table
 
 
+def _instant(ts: datetime) -> Column:
+    """A run time as a UTC instant, whatever the driver's own time zone; without a zone it counts as UTC."""
+    aware = ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit(round(aware.timestamp() * 1_000_000)))
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
 
@@ -287,12 +294,14 @@ def land_raw_records(spark: SparkSession, base: str, run_ts: datetime | None = N
     """Land every fetched record with the run time; returns that run's rows as landed."""
     job = ClaimSync(spark, base)
     ts = run_ts or _now()
-    path = out_dir or fresh_path(spark, "raw_records")
-    landed = rec.land_raw_records(job.records, F.lit(ts)).withColumn("landing_date", F.to_date("landed_at"))
-    stage.append_partition(landed, path, "landing_date")
+    path = out_dir or shared_path(spark, "raw_records", md5(base.encode()).hexdigest())
+    landed = rec.land_raw_records(job.records, _instant(ts)).withColumns(
+        {"landing_date": F.to_date("landed_at"), "landing_run": F.unix_micros("landed_at")}
+    )
+    stage.append_partition(landed, path, "landing_date", "landing_run")
     return (
         spark.read.parquet(path)
-        .where(F.col("landed_at") == F.lit(ts).cast("timestamp"))
+        .where(F.col("landed_at") == _instant(ts))
         .select("record_id", "fetched_at", "fields", "landed_at")
     )
 
@@ -396,10 +405,12 @@ def land_raw_sheets(spark: SparkSession, base: str, run_ts: datetime | None = No
     """Land each sheet row with the run time; returns that run's rows as landed."""
     job = ClaimSync(spark, base)
     ts = run_ts or _now()
-    path = out_dir or fresh_path(spark, "raw_sheets")
-    landed = sh.land_raw_sheets(job.rows, job.catalog, F.lit(ts)).withColumn("extract_date", F.to_date("extracted_at"))
-    stage.append_partition(landed, path, "extract_date")
-    return spark.read.parquet(path).where(F.col("extracted_at") == F.lit(ts).cast("timestamp")).drop("extract_date")
+    path = out_dir or shared_path(spark, "raw_sheets", md5(base.encode()).hexdigest())
+    landed = sh.land_raw_sheets(job.rows, job.catalog, _instant(ts)).withColumns(
+        {"extract_date": F.to_date("extracted_at"), "extract_run": F.unix_micros("extracted_at")}
+    )
+    stage.append_partition(landed, path, "extract_date", "extract_run")
+    return spark.read.parquet(path).where(F.col("extracted_at") == _instant(ts)).drop("extract_date", "extract_run")
 
 
 def run_claim_sync(

@@ -36,10 +36,10 @@ def _process(catalog: DataFrame, samples_dir: str, rollup_dir: str, start: datet
             .partitionBy("epoch")
             .parquet(samples_dir)
         )
-        earliest = batch.agg(F.min("ts").alias("t")).first()["t"]
+        earliest = batch.agg(F.unix_micros(F.min("ts")).alias("t")).first()["t"]
         if earliest is None:
             return
-        earliest = earliest.replace(tzinfo=timezone.utc) if earliest.tzinfo is None else earliest
+        earliest = datetime.fromtimestamp(earliest / 1_000_000, timezone.utc)
         first_month = max(_month_start(earliest), start)
         if first_month >= end:
             return
