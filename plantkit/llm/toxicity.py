@@ -1,7 +1,8 @@
 """Toxicity scores from a small convolutional network over hashed words.
 
 A word is embedded as the sum of two hashed vectors, one for the word and one for its first
-letters, so that inflected forms share what is learned. Filters over one, two and three
+letters, so that inflected forms share what is learned. Words that few training texts hold
+count as blanks: they could only be learned by heart. Filters over one, two and three
 words slide over the whole text, and the strongest response of each decides. The decision
 threshold is calibrated for each language, which is told from the text itself.
 """
@@ -25,6 +26,8 @@ MAX_TRAINING_ROWS = 8_000
 BUCKETS, WIDTH, FILTERS = 1 << 17, 8, 8
 SPANS = (1, 2, 3)
 PREFIX_BYTES = 4
+# A word or word beginning is learned when so many training texts hold it.
+MIN_TEXTS = 3
 TRAINING_VISITS, BATCH, RATE = 50_000, 32, 0.1
 # Languages with fewer toxic rows in the calibration part share one threshold.
 MIN_CALIBRATION = 10
@@ -102,6 +105,12 @@ class ToxicityModel:
         for _, data, offsets in text_blocks(texts):
             buckets, at = _words(data, offsets)
             docs += [buckets[:, a:b] for a, b in zip(at[:-1], at[1:])]
+        holding = np.zeros(BUCKETS + 1, np.int64)
+        for doc in docs:
+            holding[np.unique(doc)] += 1
+        rare = holding < MIN_TEXTS
+        self.vectors[rare] = 0
+        docs = [np.where(rare[doc], -1, doc) for doc in docs]
         weight = np.where(toxic == 1, np.sqrt((toxic == 0).sum() / max(1, (toxic == 1).sum())), 1.0)
         squares = [np.full(x.shape, 1e-2, np.float32) for x in (self.vectors, *self.filters, self.output)]
 
