@@ -3,12 +3,15 @@
 1. Each text's distinct word shingles are hashed once per register; a register keeps only
    the leading-zero count and the first mantissa bits of its smallest hash: 16 bits.
 2. Texts with equal shingle sets are merged; one of each goes on.
-3. Bands of registers are bucket keys. Each bucket is sorted by further registers and every
-   text is compared with its nearest predecessors there, so a bucket of any size costs a
-   bounded number of comparisons per text and may spread over many tasks.
-4. A pair goes on when its Jaccard estimate, corrected for accidental register collisions,
-   is not clearly below the threshold; then its full shingle sets are compared.
-5. Confirmed links are joined into connected components by repeated joins.
+3. Bands of registers are bucket keys. A pair of texts in one bucket is a candidate when its
+   Jaccard estimate, corrected for accidental register collisions, is not clearly below the
+   threshold; candidates are confirmed on their full shingle sets.
+4. First, each bucket is sorted by further registers and every text is paired only with its
+   most similar nearby predecessors. Repeated joins turn the confirmed links into connected
+   components, which settles nearly all of a large group of near copies.
+5. Then the candidates between different components are confirmed as well, however many a
+   bucket holds, so that no link that could change a component is left out. A bitmap of each
+   set gives an upper bound of what two sets share, which rules most of them out at once.
 
 With 32 bands of 4 registers, two texts at similarity 0.75 share no bucket once in 200,000
 cases and ten buckets on average.
@@ -30,11 +33,16 @@ from plantkit.sources.tables import read_table
 BANDS, BAND_REGISTERS = 32, 4
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 11
-# Registers compared inside a bucket, four bits each, and how many predecessors are.
-COMPARED, NEIGHBOURS, KEPT_NEIGHBOURS = 64, 8, 2
+# Registers compared inside a bucket, four bits each: sixteen to a 64-bit word.
+COMPARED = 64
+WORDS = [f"word_{k}" for k in range(COMPARED // 16)]
+# Predecessors that the first search looks at, and how many of them it keeps.
+NEIGHBOURS, KEPT_NEIGHBOURS = 8, 2
 THRESHOLD_PERCENT = 75
 # More than four standard deviations of an estimate from 64 registers.
 ESTIMATE_MARGIN = 0.25
+_LOWEST_BITS = 0x1111111111111111
+BITMAP_WORDS = 16
 
 _SEEDS = np.random.default_rng(22)
 _FACTORS = (_SEEDS.integers(0, 2**32, (REGISTERS, 1), dtype=np.uint32) | np.uint32(1)).astype(np.uint32)
@@ -65,81 +73,116 @@ def estimated_jaccard(agreeing: np.ndarray, compared: int = COMPARED, bits: int
     return (agreeing / compared - accident) / (1 - accident)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles falls on each bit, as 64-bit words.
+
+    The bitmaps of two sets differ in at most as many bits as there are shingles in only one of them.
+    """
+    places = shingles & np.uint64(64 * BITMAP_WORDS - 1)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=64 * BITMAP_WORDS) & 1).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import xxhash
 
     for batch in batches:
-        sizes, digests, registers = [], [], []
+        sizes, digests, registers, bitmaps = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             registers.append(compress(_smallest(shingles)).tobytes() if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(registers, pa.binary())],
-            names=["id", "n_shingles", "digest", "registers"],
-        )
+            bitmaps.append(bitmap(shingles) if len(shingles) else None)
+        columns = {
+            "id": batch.column(0),
+            "n_shingles": pa.array(sizes, pa.int64()),
+            "digest": pa.array(digests, pa.binary()),
+            "registers": pa.array(registers, pa.binary()),
+            "bitmap": pa.array(bitmaps, pa.list_(pa.int64())),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each band: the bucket, the registers to compare there, and all columns but the first."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        registers = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        registers = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16).reshape(-1, REGISTERS)
         for band in range(BANDS):
             rolled = np.roll(registers, -band * BAND_REGISTERS, axis=1)
             key = np.ascontiguousarray(rolled[:, :BAND_REGISTERS]).view(np.uint64)[:, 0]
             key = (key * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)) * np.uint64(0xD6E8FEB86659FD93)
             bits = (rolled[:, BAND_REGISTERS : BAND_REGISTERS + COMPARED] & 15).astype(np.uint8)
-            packed = np.ascontiguousarray((bits[:, ::2] << 4) | bits[:, 1::2])
+            words = np.ascontiguousarray((bits[:, ::2] << 4) | bits[:, 1::2]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(key.view(np.int64)),
-                    pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(COMPARED // 2), len(packed), [None, pa.py_buffer(packed)]
-                    ).cast(pa.binary()),
-                    batch.column(0),
-                ],
-                names=["bucket", "rest", "id"],
+                [pa.array(key.view(np.int64)), *(pa.array(word) for word in words.T.copy()), *batch.columns[1:]],
+                names=["bucket", *WORDS, *batch.schema.names[1:]],
             )
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of likely near-duplicates among rows sorted by bucket and further registers."""
-    bucket, rest, ids, place = (
-        np.zeros(0, np.int64),
-        np.zeros((0, COMPARED // 2), np.uint8),
-        np.zeros(0, np.int64),
-        np.zeros(0, np.int64),
-    )
+    """Each text's most similar predecessors among rows sorted by bucket and further registers."""
+    bucket, words, ids = np.zeros(0, np.int64), np.zeros((0, len(WORDS)), np.int64), np.zeros(0, np.int64)
     floor = THRESHOLD_PERCENT / 100 - ESTIMATE_MARGIN
     for batch in batches:
         if not batch.num_rows:
             continue
         old = len(ids)
         bucket = np.concatenate([bucket, batch.column(0).to_numpy()])
-        rest = np.concatenate([rest, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, COMPARED // 2)])
-        ids = np.concatenate([ids, batch.column(2).to_numpy()])
-        # The row's place in its bucket, going on from the batch before.
-        first = np.r_[True, bucket[1:] != bucket[:-1]]
-        begin = np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
-        ahead = np.arange(len(ids)) - begin
-        if old:
-            ahead[begin == 0] += place[0]
-        place = ahead
+        words = np.concatenate([words, np.stack([batch.column(w).to_numpy() for w in WORDS], axis=1)])
+        ids = np.concatenate([ids, batch.column("id").to_numpy()])
         estimates = np.full((NEIGHBOURS, len(ids)), -1.0)
         for k in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
             at = np.flatnonzero(bucket[k:] == bucket[:-k]) + k
             at = at[at >= old]
-            unlike = rest[at] ^ rest[at - k]
-            agreeing = COMPARED - np.count_nonzero(unlike & 15, axis=1) - np.count_nonzero(unlike >> 4, axis=1)
-            estimates[k - 1, at] = estimated_jaccard(agreeing)
-        likely = estimates >= floor
+            unlike = words[at] ^ words[at - k]
+            unlike |= unlike >> 1
+            unlike |= unlike >> 2
+            estimates[k - 1, at] = estimated_jaccard(COMPARED - np.bitwise_count(unlike & _LOWEST_BITS).sum(axis=1))
         best = np.sort(estimates, axis=0)[-KEPT_NEIGHBOURS]
-        # In small buckets every pair goes on, in larger ones each text's most similar predecessors.
-        step, at = np.nonzero(likely & ((place <= NEIGHBOURS) | (estimates >= best)))
+        step, at = np.nonzero((estimates >= floor) & (estimates >= best))
         a, b = ids[at], ids[at - step - 1]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-        bucket, rest, ids, place = (x[-NEIGHBOURS:] for x in (bucket, rest, ids, place))
+        bucket, words, ids = (x[-NEIGHBOURS:] for x in (bucket, words, ids))
+
+
+def _pairs_between_components(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of possible near-duplicates that share a bucket but not a component.
+
+    Only the texts outside a bucket's largest component look for partners, so a group that is
+    already connected is never paired with itself.
+    """
+    mixed = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    sizes = sets.select(F.col("first_id").alias("id"), "n_shingles", "bitmap")
+    rows = cut_lineage(rows.join(mixed, "bucket", "left_semi").join(sizes, "id"))
+    largest = (
+        rows.groupBy("bucket", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    )
+    outside = rows.join(largest, "bucket").where("component != largest").alias("x")
+    unlike = F.lit(0)
+    for word in WORDS:
+        bits = F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}"))
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        bits = bits.bitwiseOR(F.shiftright(bits, 2))
+        unlike += F.bit_count(bits.bitwiseAND(F.lit(_LOWEST_BITS)))
+    in_one = F.lit(0)
+    for k in range(BITMAP_WORDS):
+        in_one += F.bit_count(F.col("x.bitmap")[k].bitwiseXOR(F.col("y.bitmap")[k]))
+    both_sizes = F.col("x.n_shingles") + F.col("y.n_shingles")
+    # Twice what the sets share is at most both sizes less the differing bits.
+    possible = (100 + THRESHOLD_PERCENT) * (both_sizes - in_one) >= 2 * THRESHOLD_PERCENT * both_sizes
+    found = outside.join(
+        rows.alias("y"),
+        (F.col("x.bucket") == F.col("y.bucket"))
+        & ((F.col("y.component") == F.col("x.largest")) | (F.col("x.component") < F.col("y.component")))
+        & (F.col("x.component") != F.col("y.component"))
+        & possible
+        & (estimated_jaccard(COMPARED - unlike) >= THRESHOLD_PERCENT / 100 - ESTIMATE_MARGIN),
+    )
+    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,27 +230,41 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = cut_lineage(
-        texts.mapInArrow(_sketch, "id long, n_shingles long, digest binary, registers binary")
+        texts.mapInArrow(_sketch, "id long, n_shingles long, digest binary, registers binary, bitmap array<long>")
     )
     sets = (
         sketches.where("id is not null and digest is not null")
         .groupBy("digest")
-        .agg(F.min("id").alias("first_id"), F.first("registers").alias("registers"))
+        .agg(F.min("id").alias("first_id"), *(F.first(c).alias(c) for c in ("registers", "n_shingles", "bitmap")))
     )
-    buckets = sets.select("first_id", "registers").mapInArrow(_bands, "bucket long, rest binary, id long")
-    pairs = (
-        buckets.repartitionByRange("bucket", "rest")
-        .sortWithinPartitions("bucket", "rest", "id")
+    known = texts.where("id is not null").dropDuplicates(["id"])
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(known.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b")
+            .mapInArrow(_confirm, "a long, b long")
+        )
+
+    bucket_columns = ", ".join(f"{name} long" for name in ["bucket", *WORDS, "id"])
+    near = cut_lineage(
+        sets.select("registers", F.col("first_id").alias("id"))
+        .mapInArrow(_bands, bucket_columns)
+        .repartitionByRange("bucket", *WORDS)
+        .sortWithinPartitions("bucket", *WORDS, "id")
         .mapInArrow(_neighbours, "a long, b long")
         .distinct()
     )
-    known = texts.where("id is not null").dropDuplicates(["id"])
-    links = (
-        pairs.join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(known.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_confirm, "a long, b long")
+    linked = connected_components(confirmed(near))
+    placed = (
+        sets.select("registers", F.col("first_id").alias("id"))
+        .join(linked, "id", "left")
+        .select("registers", "id", F.coalesce("component", "id").alias("component"))
+        .mapInArrow(_bands, bucket_columns + ", component long")
     )
+    others = _pairs_between_components(placed, sets).join(near, ["a", "b"], "left_anti")
+    links = linked.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(confirmed(others))
     components = connected_components(links).withColumnRenamed("id", "first_id")
     grouped = sets.select("digest", "first_id").join(components, "first_id", "left").select(
         "digest", F.coalesce("component", "first_id").alias("component")

@@ -56,6 +56,30 @@ def test_near_duplicates(docs):
     assert (got[1]["n_shingles"], got[8]["n_shingles"], got[3]["n_shingles"]) == (0, 1, 116)
 
 
+def test_near_duplicates_of_a_large_group_equal_brute_force(spark):
+    rng = random.Random(5)
+    base, texts = words(rng, 100), {}
+    for k in range(300):
+        changed = base.copy()
+        for _ in range(rng.randint(1, 7)):
+            changed[rng.randrange(100)] = "changed" + str(rng.randrange(10**6))
+        texts[k] = " ".join(changed)
+    sets = {k: {tuple(t.split()[i : i + 5]) for i in range(96)} for k, t in texts.items()}
+    lowest = dict.fromkeys(texts)
+    for k in texts:
+        if lowest[k] is None:
+            lowest[k], reached = k, [k]
+            while reached:
+                x = sets[reached.pop()]
+                for other in texts:
+                    if lowest[other] is None and 100 * len(x & sets[other]) >= 75 * len(x | sets[other]):
+                        lowest[other] = k
+                        reached.append(other)
+    assert 10 < len(set(lowest.values())) < 290
+    found = near_dedup.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == lowest
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101)], "a long, b long")
     got = dict(map(tuple, near_dedup.connected_components(links).collect()))
