@@ -81,16 +81,16 @@ def rich_text_member(v: Column) -> Column:
     return F.when(text.isNull(), F.lit("")).otherwise(as_text(null_if_json_null(text)))
 
 
-def rich_text(v: Column) -> Column:
+def rich_text(v: Column, written: Column | None = None) -> Column:
     """Plain text of a description that may be a rich-text object; null gives NO_DATA."""
     return (
         F.when(v.isNull(), F.lit(NO_DATA))
         .when(is_json_object(v), rich_text_member(v))
-        .otherwise(as_text(v))
+        .otherwise(as_text(v, written))
     )
 
 
-def normalize_field(label: Column, v: Column) -> tuple[Column, Column]:
+def normalize_field(label: Column, v: Column, written: Column | None = None) -> tuple[Column, Column]:
     """Apply the first matching formatting rule; returns (value_text, value_num).
 
     Rules in order: missing non-date value -> default; '...Date' -> ISO text;
@@ -108,7 +108,7 @@ def normalize_field(label: Column, v: Column) -> tuple[Column, Column]:
         .when(is_coord | is_downtime, F.lit(None).cast("string"))
         .when(is_cost, to_currency(v))
         .when(is_json_object(v), rich_text_member(v))
-        .otherwise(as_text(v))
+        .otherwise(as_text(v, written))
     )
     value_num = (
         F.when(missing | is_date, F.lit(None).cast("double"))

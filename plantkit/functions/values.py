@@ -41,9 +41,16 @@ def is_json_object(v: Column) -> Column:
     return kind(v).startswith("OBJECT")
 
 
-def as_text(v: Column) -> Column:
-    """A JSON string as its content; any other value as compact JSON text."""
-    return F.when(is_json_string(v), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
+def as_text(v: Column, written: Column | None = None) -> Column:
+    """A JSON string as its content; any other value as compact JSON text.
+
+    VARIANT turns ``183825.0`` into ``183825``; callers that need the fraction pass the value
+    read as a string in ``written``. Other spellings are not kept: ``1e3`` reads ``1000.0``.
+    """
+    text = F.when(is_json_string(v), F.try_variant_get(v, "$", "string"))
+    if written is not None:
+        text = text.when(is_json_number(v), F.coalesce(written, F.to_json(v)))
+    return text.otherwise(F.to_json(v))
 
 
 def as_number(v: Column) -> Column:

@@ -91,6 +91,18 @@ def open_claim_ids(eligible: DataFrame, manual: DataFrame) -> DataFrame:
     )
 
 
+def active_claims(eligible: DataFrame, manual: DataFrame) -> DataFrame:
+    """The same ids as ``open_claim_ids``, labelled 'manual' whenever the hand-kept list has the id."""
+    entries = eligible.select("claim_id", F.lit(False).alias("listed")).unionByName(
+        manual.select("claim_id", F.lit(True).alias("listed"))
+    )
+    return (
+        entries.groupBy("claim_id")
+        .agg(F.bool_or("listed").alias("listed"))
+        .select("claim_id", F.when(F.col("listed"), "manual").otherwise("qb_query").alias("source"))
+    )
+
+
 def distinct_claim_ids(eligible: DataFrame, manual: DataFrame) -> DataFrame:
     """Occurrences of each claim id across the queried and manual lists."""
     entries = eligible.select("claim_id").unionByName(manual.select("claim_id"))
@@ -150,14 +162,15 @@ def field_catalog(record_fields: DataFrame, field_map: DataFrame) -> DataFrame:
 
 def records_to_table(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per record and catalogued field present in it; values unwrapped to text."""
-    entries = current.select("record_id", F.explode(rec.parse_fields(F.col("fields"))).alias("key", "entry"))
-    value = F.try_variant_get("entry", "$.value", "variant")
+    entries = current.select("record_id", F.explode(F.from_json("fields", "map<string, string>")).alias("key", "entry"))
+    value = F.try_variant_get(F.try_parse_json("entry"), "$.value", "variant")
+    written = F.from_json("entry", "struct<value: string>")["value"]
     joined = entries.join(catalog.select(F.col("field_id").cast("string").alias("key"), "field_id", "label"), "key")
     return joined.select(
         "record_id",
         F.col("field_id").cast("int"),
         "label",
-        F.when(~F.coalesce(F.is_variant_null(value), F.lit(True)), as_text(value)).alias("value_text"),
+        F.when(~F.coalesce(F.is_variant_null(value), F.lit(True)), as_text(value, written)).alias("value_text"),
         F.coalesce(is_json_object(value), F.lit(False)).alias("is_object"),
     )
 
@@ -182,10 +195,16 @@ def mapped_labels(record_fields: DataFrame, field_map: DataFrame) -> DataFrame:
 def normalize_claim_fields(found: DataFrame, record_fields: DataFrame, field_map: DataFrame) -> DataFrame:
     """Every mapped field of every found claim, cleaned by the formatting rules."""
     labels_df = mapped_labels(record_fields, field_map)
-    parsed = found.select("claim_id", "record_id", rec.parse_fields(F.col("fields")).alias("_fields"))
+    parsed = found.select(
+        "claim_id",
+        "record_id",
+        rec.parse_fields(F.col("fields")).alias("_fields"),
+        F.from_json("fields", rec.WRITTEN_SCHEMA).alias("_written"),
+    )
     rows = parsed.crossJoin(labels_df)
     v = rec.field_value(F.col("_fields"), F.col("field_id"))
-    value_text, value_num = rules.normalize_field(F.col("qb_field"), v)
+    written = F.try_element_at("_written", F.col("field_id").cast("string"))["value"]
+    value_text, value_num = rules.normalize_field(F.col("qb_field"), v, written)
     return rows.select(
         "claim_id",
         "record_id",

@@ -8,7 +8,7 @@ candidates with one pre-aggregated row per price series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantkit.functions import dates, labels
@@ -312,6 +312,62 @@ def append_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     return history.select(*HISTORY_COLUMNS).unionByName(new_rows.select(*HISTORY_COLUMNS))
 
 
+def price_history_as_of(candidates: DataFrame, history: DataFrame, tol: float = PRICE_TOLERANCE) -> DataFrame:
+    """Each candidate with the stored price of its series in force on its start date.
+
+    The stored prices are first reduced to one per series and date, so the window over a
+    series holds at most its distinct dates, however often they are stored.
+    """
+    candidates = cut_lineage(candidates)
+    price, date = F.col("EconomicThresholdPrice"), F.col("PriceStartDate")
+    dated = (
+        history_for(candidates, history, SERIES_KEYS)
+        .where(date.isNotNull() & price.isNotNull() & ~F.isnan(price))
+        .groupBy(*HISTORY_KEYS)
+        .agg(F.max(price).alias("in_force_price"))
+        .withColumn("in_force_since", date)
+    )
+    wanted = candidates.select(*HISTORY_KEYS).distinct()
+    stored = F.when(F.col("in_force_since").isNotNull(), F.struct("in_force_price", "in_force_since"))
+    in_force = wanted.join(dated, list(HISTORY_KEYS), "full").select(
+        *HISTORY_KEYS, F.last(stored, ignorenulls=True).over(Window.partitionBy(*SERIES_KEYS).orderBy(date)).alias("stored")
+    )
+    moved = F.col("stored").isNull() | (F.abs(price - F.col("stored.in_force_price")) > tol)
+    return candidates.join(in_force, list(HISTORY_KEYS), "left").select(
+        "row_id", "column_id", *HISTORY_KEYS, price.alias("EconomicThresholdPrice"), "stored.*", moved.alias("moved")
+    )
+
+
+def price_reconciliation(candidates: DataFrame, history: DataFrame, tol: float = PRICE_TOLERANCE) -> DataFrame:
+    """Sheet prices against stored prices, one row per plant, subplant and start date on either side."""
+    price = F.col("EconomicThresholdPrice")
+    usable = F.when(~F.isnan(price), price)
+    nothing = F.lit(None).cast("double")
+    sheet = candidates.select(*HISTORY_KEYS, F.lit(True).alias("on_sheet"), usable.alias("sheet"), nothing.alias("stored"))
+    stored = history.select(*HISTORY_KEYS, F.lit(False).alias("on_sheet"), nothing.alias("sheet"), usable.alias("stored"))
+    sides = (
+        sheet.unionByName(stored)
+        .groupBy(*HISTORY_KEYS)
+        .agg(
+            F.count_if("on_sheet").alias("sheet_count"),
+            F.count_if(~F.col("on_sheet")).alias("stored_count"),
+            F.min("sheet").alias("sheet_min"),
+            F.max("sheet").alias("sheet_max"),
+            F.min("stored").alias("stored_min"),
+            F.max("stored").alias("stored_max"),
+        )
+    )
+    spread = F.greatest("sheet_max", "stored_max") - F.least("sheet_min", "stored_min")
+    both_priced = F.col("sheet_min").isNotNull() & F.col("stored_min").isNotNull()
+    return sides.withColumn(
+        "status",
+        F.when(F.col("stored_count") == 0, "sheet_only")
+        .when(F.col("sheet_count") == 0, "stored_only")
+        .when(both_priced & (spread <= tol), "agrees")
+        .otherwise("differs"),
+    )
+
+
 def price_stats(candidates: DataFrame) -> DataFrame:
     """Price range and mean, distinct plants, date range and report labels (one row)."""
     stats = candidates.agg(

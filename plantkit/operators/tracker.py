@@ -4,7 +4,7 @@ the add/update plan, its write batches, the cell changes and the write outcomes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantkit.operators.ordering import ordered_position
@@ -51,14 +51,24 @@ def sheet_keys(catalog: DataFrame, columns: DataFrame, rows: DataFrame, field_ma
     )
 
 
+def _sheet_order() -> Column:
+    """Rows by number, those without one last, then by id."""
+    return F.struct(F.col("row_number").isNull(), F.col("row_number"), F.col("row_id"))
+
+
 def dedupe_keys(keys: DataFrame) -> DataFrame:
     """Per sheet and claim id, the first row in sheet order and the number of copies."""
-    order = F.struct(F.col("row_number").isNull(), F.col("row_number"), F.col("row_id"))
     return keys.groupBy("sheet_type", "claim_id").agg(
-        F.min_by("row_id", order).alias("row_id"), F.count(F.lit(1)).alias("copies")
+        F.min_by("row_id", _sheet_order()).alias("row_id"), F.count(F.lit(1)).alias("copies")
     )
 
 
+def last_claim_rows(keys: DataFrame) -> DataFrame:
+    """Per sheet and claim id, the last row in sheet order: the most recent entry of the claim."""
+    last = F.max_by(F.struct("row_id", F.col("row_number").cast("int").alias("row_number")), _sheet_order())
+    return keys.groupBy("sheet_type", "claim_id").agg(last.alias("last")).select("sheet_type", "claim_id", "last.*")
+
+
 def exclude_archived(found: DataFrame, deduped: DataFrame) -> DataFrame:
     """Found claims that are not in the archive sheet (ids compared as text)."""
     archived = deduped.where(F.col("sheet_type") == "archive").select("claim_id")

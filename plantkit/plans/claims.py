@@ -227,7 +227,7 @@ def ms_to_hours(spark: SparkSession, base: str) -> DataFrame:
 
 def rich_text(spark: SparkSession, base: str) -> DataFrame:
     return _record_report(
-        spark, base, {"v_desc": rules.DESCRIPTION}, [("description", rules.rich_text(F.col("v_desc")))]
+        spark, base, {"v_desc": rules.DESCRIPTION}, [("description", rules.rich_text(F.col("v_desc"), F.col("v_desc_written")))]
     )
 
 
@@ -240,6 +240,11 @@ def open_claim_ids(spark: SparkSession, base: str) -> DataFrame:
     return ClaimSync(spark, base).open_ids
 
 
+def active_claims(spark: SparkSession, base: str) -> DataFrame:
+    job = ClaimSync(spark, base)
+    return cl.active_claims(job.eligible, job.manual)
+
+
 def distinct_claim_ids(spark: SparkSession, base: str) -> DataFrame:
     job = ClaimSync(spark, base)
     return cl.distinct_claim_ids(job.eligible, job.manual)
@@ -315,6 +320,10 @@ def dedupe_tracker_keys(spark: SparkSession, base: str) -> DataFrame:
     return ClaimSync(spark, base).deduped
 
 
+def last_claim_rows(spark: SparkSession, base: str) -> DataFrame:
+    return tr.last_claim_rows(ClaimSync(spark, base).keys)
+
+
 def exclude_archived(spark: SparkSession, base: str) -> DataFrame:
     return ClaimSync(spark, base).active
 

@@ -1,11 +1,12 @@
 """Price sync jobs: from price sheets to the rows appended to the price history.
 
 Each public function takes a session and the folder holding the input tables and
-returns a lazy DataFrame; ``run_price_sync`` also performs the writes.
+returns a DataFrame; the sync jobs write their outputs first and return them as stored.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from plantkit.sources import sheets as sheet_src
 from plantkit.sources import stage
 from plantkit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _sheets(spark: SparkSession, base: str):
     use_utc(spark)
@@ -99,13 +102,27 @@ def _sync(candidates: DataFrame, history: DataFrame, tol: float, observe: dict |
 
 
 def price_sync(spark: SparkSession, base: str, tol: float = ops.PRICE_TOLERANCE) -> DataFrame:
-    """Rows to append to the price history: new keys whose price moved, with plant attributes."""
-    return _sync(price_candidates(spark, base), _history(spark, base), tol)
+    """Run the sync into a new history snapshot and return the rows it appended."""
+    appended = fresh_path(spark, "price_sync_rows")
+    run_price_sync(spark, base, fresh_path(spark, "price_history"), tol, appended_out=appended)
+    return spark.read.parquet(appended)
 
 
 def updated_price_history(spark: SparkSession, base: str) -> DataFrame:
-    """The history after one sync: stored rows plus appended rows."""
-    return ops.append_history(_history(spark, base), price_sync(spark, base))
+    """Run the sync and return the new history snapshot: stored rows plus appended rows."""
+    snapshot = fresh_path(spark, "price_history")
+    run_price_sync(spark, base, snapshot)
+    return spark.read.parquet(snapshot)
+
+
+def price_history_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Sheet prices beside the stored price in force on their start date."""
+    return ops.price_history_as_of(price_candidates(spark, base), _history(spark, base))
+
+
+def price_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Where sheets and history disagree: corrections that an append-only sync never applies."""
+    return ops.price_reconciliation(price_candidates(spark, base), _history(spark, base))
 
 
 def price_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -114,7 +131,7 @@ def price_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def export_price_rows(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The rows to append as JSON lines, written to a JSON-lines folder and read back."""
-    lines = ops.export_rows(price_sync(spark, base))
+    lines = ops.export_rows(_sync(price_candidates(spark, base), _history(spark, base), ops.PRICE_TOLERANCE))
     path = out_dir or fresh_path(spark, "price_export")
     stage.write_json_lines(lines, path)
     return spark.read.schema("line string").text(path).withColumnRenamed("value", "line")
@@ -136,19 +153,28 @@ def replace_stage_table(spark: SparkSession, base: str, name: str = "price_candi
 
 
 def run_price_sync(
-    spark: SparkSession, base: str, history_out: str, tol: float = ops.PRICE_TOLERANCE, export_dir: str | None = None
+    spark: SparkSession,
+    base: str,
+    history_out: str,
+    tol: float = ops.PRICE_TOLERANCE,
+    export_dir: str | None = None,
+    appended_out: str | None = None,
 ) -> dict:
     """Run the price sync and write the updated history as a new snapshot.
 
-    The stored history is read from ``base`` and never rewritten; the new snapshot
-    goes to ``history_out``. Returns the candidate, new-key, changed and appended
-    counts, gathered while the rows are written.
+    The stored history is read from ``base`` and never rewritten. The appended rows are
+    stored once, in ``appended_out``; the snapshot in ``history_out`` and the JSON lines in
+    ``export_dir`` are made from them. Logs and returns the candidate, new-key, changed and
+    appended counts.
     """
-    names = ("candidates", "new_keys", "changed", "appended")
-    observe = {n: Observation(n) for n in names}
+    observe = {n: Observation(n) for n in ("candidates", "new_keys", "changed", "appended")}
     history = _history(spark, base)
-    appended = _sync(price_candidates(spark, base), history, tol, observe)
+    path = appended_out or fresh_path(spark, "price_sync_rows")
+    _sync(price_candidates(spark, base), history, tol, observe).write.mode("errorifexists").parquet(path)
+    counts = {n: seen.get.get("n", 0) for n, seen in observe.items()}
+    appended = spark.read.parquet(path)
     ops.append_history(history, appended).write.mode("errorifexists").parquet(history_out)
     if export_dir:
-        stage.write_json_lines(ops.export_rows(spark.read.parquet(history_out).exceptAll(history.select(*ops.HISTORY_COLUMNS))), export_dir)
-    return {n: observe[n].get.get("n", 0) for n in names}
+        stage.write_json_lines(ops.export_rows(appended), export_dir)
+    log.info("price sync: %s", counts)
+    return counts

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantkit.functions.values import member, null_if_json_null
 
 FIELDS_SCHEMA = "map<string, variant>"
+WRITTEN_SCHEMA = "map<string, struct<value: string>>"
 
 # Fields the claim filter names by id: the claim flag and the outage start (epoch ms).
 CLAIM_FLAG_FIELD = "516"
@@ -37,6 +38,11 @@ def field_value(field_map: Column, field_id: Column) -> Column:
     return null_if_json_null(member(entry, "$.value"))
 
 
+def written_value(fields: Column, field_id: Column) -> Column:
+    """The text of the 'value' member under a field id read as a string, so that 5.0 keeps its fraction."""
+    return F.try_element_at(F.from_json(fields, WRITTEN_SCHEMA), field_id.cast("string"))["value"]
+
+
 def label_ids(record_fields: DataFrame) -> DataFrame:
     """Label to field id, lowest id when a label repeats."""
     return record_fields.groupBy("label").agg(F.min("field_id").alias("field_id"))
@@ -51,7 +57,7 @@ def label_id_row(record_fields: DataFrame, labels: dict[str, str]) -> DataFrame:
 
 
 def with_label_values(current: DataFrame, record_fields: DataFrame, labels: dict[str, str]) -> DataFrame:
-    """Add one VARIANT column per wanted label, looked up through the field catalog.
+    """Add each wanted label's value as VARIANT, and read as a string in ``<alias>_written``.
 
     The catalog is folded into a single row first, so the lookup is a one-row
     broadcast and the record table is never shuffled for it.
@@ -63,6 +69,7 @@ def with_label_values(current: DataFrame, record_fields: DataFrame, labels: dict
         *current.columns,
         "_fields",
         *[field_value(F.col("_fields"), F.col(alias)).alias(alias) for alias in labels],
+        *[written_value(F.col("fields"), F.col(alias)).alias(f"{alias}_written") for alias in labels],
     )
 
 
