@@ -31,7 +31,7 @@ SENTENCE_PENALTY, WORD_PENALTY = 4, 32
 # Long sentences may also be cut inside, once in so many tokens.
 WORD_CUT_STEP = 128
 BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 DOCS_PER_LOOKUP = 500
 # Signs that never join the letters before them in one token.
 SIGNS = b".,;:!?*%#$&|()-_/+=~"
@@ -83,7 +83,9 @@ def word_encoder(tokenizer_json: str) -> tuple[Callable[[pa.Array], Iterator[byt
         for k in range(0, len(texts), DOCS_PER_LOOKUP):
             some = pc.fill_null(texts[k : k + DOCS_PER_LOOKUP], "").cast(pa.binary()).to_pylist()
             if len(known) > CACHED_WORDS:
-                known.clear()
+                # Words met first are mostly the common ones.
+                for word in list(known)[CACHED_WORDS // 2 :]:
+                    del known[word]
             split = [text.lower().split() for text in some]
             found = [list(map(known.get, words)) for words in split]
             gaps = [(words, ids, gap) for words, ids in zip(split, found) for gap in _gaps(ids)]
