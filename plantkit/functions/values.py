@@ -44,8 +44,8 @@ def is_json_object(v: Column) -> Column:
 def as_text(v: Column, written: Column | None = None) -> Column:
     """A JSON string as its content; any other value as compact JSON text.
 
-    VARIANT turns ``183825.0`` into ``183825``; callers that need the fraction pass the value
-    read as a string in ``written``. Other spellings are not kept: ``1e3`` reads ``1000.0``.
+    VARIANT turns ``183825.0`` into ``183825``; callers that need a number as written pass its
+    text in ``written``.
     """
     text = F.when(is_json_string(v), F.try_variant_get(v, "$", "string"))
     if written is not None:

@@ -162,9 +162,13 @@ def field_catalog(record_fields: DataFrame, field_map: DataFrame) -> DataFrame:
 
 def records_to_table(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per record and catalogued field present in it; values unwrapped to text."""
-    entries = current.select("record_id", F.explode(F.from_json("fields", "map<string, string>")).alias("key", "entry"))
+    entries = current.select(
+        "record_id",
+        rec.written_values(F.col("fields")).alias("_written"),
+        F.explode(F.from_json("fields", "map<string, string>")).alias("key", "entry"),
+    )
     value = F.try_variant_get(F.try_parse_json("entry"), "$.value", "variant")
-    written = F.from_json("entry", "struct<value: string>")["value"]
+    written = F.try_element_at("_written", F.col("key"))
     joined = entries.join(catalog.select(F.col("field_id").cast("string").alias("key"), "field_id", "label"), "key")
     return joined.select(
         "record_id",
@@ -199,11 +203,11 @@ def normalize_claim_fields(found: DataFrame, record_fields: DataFrame, field_map
         "claim_id",
         "record_id",
         rec.parse_fields(F.col("fields")).alias("_fields"),
-        F.from_json("fields", rec.WRITTEN_SCHEMA).alias("_written"),
+        rec.written_values(F.col("fields")).alias("_written"),
     )
     rows = parsed.crossJoin(labels_df)
     v = rec.field_value(F.col("_fields"), F.col("field_id"))
-    written = F.try_element_at("_written", F.col("field_id").cast("string"))["value"]
+    written = F.try_element_at("_written", F.col("field_id").cast("string"))
     value_text, value_num = rules.normalize_field(F.col("qb_field"), v, written)
     return rows.select(
         "claim_id",

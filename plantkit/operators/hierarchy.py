@@ -61,6 +61,20 @@ def expand_template(adds: DataFrame, phases: DataFrame, names: DataFrame) -> Dat
     )
 
 
+def place_tasks(parents: DataFrame, phases: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells of the task rows to write under each parent row; a row without cells has one empty entry."""
+    template = phases.join(cells.withColumnRenamed("template_row_id", "row_id"), "row_id", "left").select(
+        "template_row_index",
+        "level",
+        F.when(F.col("level") == TASK_LEVEL, F.col("phase_index")).cast("int").alias("parent_index"),
+        "tracker_column_id",
+        "value",
+        "formula",
+        "url",
+    )
+    return parents.select("claim_id", "parent_row_id").crossJoin(template)
+
+
 def subtask_counts(adds: DataFrame, expanded: DataFrame) -> DataFrame:
     """Template rows placed under each added claim, with a success flag."""
     counts = expanded.groupBy("claim_id").agg(F.count(F.lit(1)).alias("subtasks_added"))

@@ -26,7 +26,7 @@ from plantkit.operators.ordering import ordered_position
 MICROS_PER_MINUTE = 60_000_000
 
 
-def _micros(dt: datetime) -> int:
+def epoch_micros(dt: datetime) -> int:
     return int(dt.timestamp()) * 1_000_000 + dt.microsecond
 
 
@@ -37,30 +37,24 @@ def valid_samples(readings: DataFrame) -> DataFrame:
     )
 
 
-def time_weighted_summary(
-    readings: DataFrame, start: datetime, end: datetime, every_minutes: int = 10
-) -> DataFrame:
-    """Per tag and bucket: time-weighted average, minimum and maximum.
+def _bucketed_samples(readings: DataFrame, start: datetime, end: datetime, every_us: int) -> DataFrame:
+    """The samples that count, with their bucket ``kb`` and the next sample's time inside it.
 
-    Among samples sharing tag and timestamp the latest ``received_at``, then the
-    greatest ``reading_id``, wins (so repeated rows count once). ``start`` and
-    ``end`` are UTC instants (timezone-aware datetimes).
+    The last usable sample before ``start`` is kept in the first bucket. It comes from a read of
+    its own with a filter of its own, so no sample is read twice.
     """
-    start_us, end_us, every_us = _micros(start), _micros(end), every_minutes * MICROS_PER_MINUTE
+    start_us = epoch_micros(start)
     samples = valid_samples(readings)
-    start_lit = F.lit(start).cast("timestamp")
-    end_lit = F.lit(end).cast("timestamp")
-
-    in_range = samples.where((F.col("ts") >= start_lit) & (F.col("ts") < end_lit))
-    # The last usable sample before start carries its value into the first bucket.
-    carry = (
+    start_lit, end_lit = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    order = F.struct("ts", "received_at", "reading_id")
+    carried = (
         samples.where(F.col("ts") < start_lit)
         .groupBy("tag")
-        .agg(F.max_by(F.struct("ts", "value", "received_at", "reading_id"), F.struct("ts", "received_at", "reading_id")).alias("s"))
-        .select("tag", "s.ts", "s.value", "s.received_at", "s.reading_id")
+        .agg(F.max_by(F.struct("ts", "value", "received_at", "reading_id"), order).alias("s"))
+        .select("tag", "s.*")
     )
     t_us = F.unix_micros("ts")
-    keyed = in_range.unionByName(carry).select(
+    keyed = samples.where((F.col("ts") >= start_lit) & (F.col("ts") < end_lit)).unionByName(carried).select(
         "tag",
         t_us.alias("t_us"),
         "value",
@@ -69,42 +63,83 @@ def time_weighted_summary(
         F.floor((F.greatest(t_us, F.lit(start_us)) - start_us) / every_us).cast("bigint").alias("kb"),
     )
     in_bucket = Window.partitionBy("tag", "kb").orderBy("t_us", "received_at", "reading_id")
-    # The last row of each timestamp group wins; its lead is the next distinct timestamp.
+    # The last row of each timestamp wins; its successor is the next distinct timestamp.
     ordered = keyed.withColumn("next_us", F.lead("t_us").over(in_bucket))
-    winners = ordered.where(F.col("next_us").isNull() | (F.col("next_us") != F.col("t_us")))
-
-    firsts = winners.groupBy("tag", "kb").agg(F.min("t_us").alias("first_us"))
-    next_bucket = firsts.select(
-        "tag", "kb", F.lead("first_us").over(Window.partitionBy("tag").orderBy("kb")).alias("next_first_us")
+    return ordered.where(F.col("next_us").isNull() | (F.col("next_us") != F.col("t_us"))).select(
+        "tag", "kb", "t_us", "value", "next_us"
     )
-    segments = (
-        winners.join(next_bucket, ["tag", "kb"], "left")
-        .select(
-            "tag",
-            "value",
-            F.greatest("t_us", F.lit(start_us)).alias("a"),
-            F.least(F.coalesce("next_us", "next_first_us", F.lit(end_us)), F.lit(end_us)).alias("b"),
+
+
+def time_weighted_summary(
+    readings: DataFrame, start: datetime, end: datetime, every_minutes: int = 10
+) -> DataFrame:
+    """Per tag and bucket: time-weighted average, minimum and maximum.
+
+    Among samples sharing tag and timestamp the latest ``received_at``, then the
+    greatest ``reading_id``, wins (so repeated rows count once). ``start`` and
+    ``end`` are UTC instants (timezone-aware datetimes).
+
+    Samples are summed up inside their bucket first. What holds across bucket edges is then added
+    from the neighbours in the table of buckets, which also fills the buckets without samples.
+    """
+    start_us, end_us, every_us = epoch_micros(start), epoch_micros(end), every_minutes * MICROS_PER_MINUTE
+    width = F.col("next_us") - F.greatest("t_us", F.lit(start_us))
+    held = F.when(width > 0, F.col("value"))
+    buckets = (
+        _bucketed_samples(readings, start, end, every_us)
+        .groupBy("tag", "kb")
+        .agg(
+            F.min("t_us").alias("first_us"),
+            F.max("t_us").alias("last_us"),
+            F.max_by("value", "t_us").alias("last"),
+            F.sum(held * width).alias("vw"),
+            F.sum(F.when(width > 0, width)).alias("w"),
+            F.min(held).alias("lo"),
+            F.max(held).alias("hi"),
         )
-        .where(F.col("b") > F.col("a"))
-    )
-    first_k = F.floor((F.col("a") - start_us) / every_us).cast("bigint")
-    last_k = F.floor((F.col("b") - 1 - start_us) / every_us).cast("bigint")
-    pieces = segments.select("tag", "value", "a", "b", F.explode(F.sequence(first_k, last_k)).alias("k"))
-    lo = F.lit(start_us) + F.col("k") * every_us
-    overlap = F.least(F.col("b"), lo + every_us) - F.greatest(F.col("a"), lo)
-    sums = pieces.groupBy("tag", "k").agg(
-        F.sum(F.col("value") * overlap).alias("vw"),
-        F.sum(overlap).alias("w"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
     )
-    average = F.least(F.greatest(F.col("vw") / F.col("w"), F.col("minimum")), F.col("maximum"))
-    return sums.select(
+    by_tag = Window.partitionBy("tag").orderBy("kb")
+    opens = F.lit(start_us) + F.col("kb") * every_us
+    final_k = (end_us - 1 - start_us) // every_us
+    linked = buckets.select(
+        "*",
+        F.lag("last").over(by_tag).alias("before"),
+        (F.coalesce(F.lead("kb").over(by_tag) - 1, F.lit(final_k))).alias("until_k"),
+        (F.col("first_us") - opens).alias("head"),
+        (F.least(opens + every_us, F.lit(end_us)) - F.greatest("last_us", F.lit(start_us))).alias("tail"),
+    ).withColumn("before", F.when(F.col("head") > 0, F.col("before")))
+    own = F.col("k") == F.col("kb")
+    head = F.when(F.col("before").isNotNull(), F.col("head")).otherwise(0)
+    vw = F.coalesce("vw", F.lit(0.0)) + F.col("last") * F.col("tail") + F.coalesce(F.col("before") * head, F.lit(0.0))
+    mean = vw / (F.coalesce("w", F.lit(0)) + F.col("tail") + head)
+    low, high = F.least("lo", "last", "before"), F.greatest("hi", "last", "before")
+    return linked.select("*", F.explode(F.sequence("kb", "until_k")).alias("k")).select(
         "tag",
         F.timestamp_micros(F.lit(start_us) + F.col("k") * every_us).alias("bucket_start"),
-        average.alias("average"),
-        "minimum",
-        "maximum",
+        F.when(own, F.least(F.greatest(mean, low), high)).otherwise(F.col("last")).alias("average"),
+        F.when(own, low).otherwise(F.col("last")).alias("minimum"),
+        F.when(own, high).otherwise(F.col("last")).alias("maximum"),
+    )
+
+
+def held_values(readings: DataFrame, start: datetime, end: datetime, every_minutes: int) -> DataFrame:
+    """Every value with the times [a, b) that it holds, split at bucket edges into buckets ``k``."""
+    start_us, end_us, every_us = epoch_micros(start), epoch_micros(end), every_minutes * MICROS_PER_MINUTE
+    samples = _bucketed_samples(readings, start, end, every_us)
+    following = samples.groupBy("tag", "kb").agg(F.min("t_us").alias("first_us")).select(
+        "tag", "kb", F.lead("first_us").over(Window.partitionBy("tag").orderBy("kb")).alias("next_first_us")
+    )
+    spans = samples.join(following, ["tag", "kb"]).select(
+        "tag",
+        "t_us",
+        "value",
+        F.greatest("t_us", F.lit(start_us)).alias("from_us"),
+        F.coalesce("next_us", "next_first_us", F.lit(end_us)).alias("to_us"),
+    ).where("from_us < to_us")
+    first_k, last_k = (F.floor((us - start_us) / every_us).cast("bigint") for us in (F.col("from_us"), F.col("to_us") - 1))
+    opens = F.lit(start_us) + F.col("k") * every_us
+    return spans.select("*", F.explode(F.sequence(first_k, last_k)).alias("k")).select(
+        "tag", "t_us", "value", "k", F.greatest("from_us", opens).alias("a"), F.least("to_us", opens + every_us).alias("b")
     )
 
 
@@ -117,13 +152,14 @@ def resolve_tags(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     return tags.join(points, "tag").select("tag", "p.point_id", "p.webid", "candidates")
 
 
-def tag_coverage(readings: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Per reading tag: resolved or not, readings and usable readings."""
+def tag_coverage(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per reading tag: in the point list or not, readings and usable readings."""
     valid = F.col("value").isNotNull() & ~F.isnan("value")
     counts = readings.groupBy("tag").agg(
         F.count(F.lit(1)).alias("readings"), F.count_if(valid).alias("valid_readings")
     )
-    return counts.join(resolved.select("tag", F.lit(True).alias("resolved")), "tag", "left").select(
+    listed = catalog.select("tag", F.lit(True).alias("resolved")).distinct()
+    return counts.join(listed, "tag", "left").select(
         "tag", F.coalesce("resolved", F.lit(False)).alias("resolved"), "readings", "valid_readings"
     )
 
@@ -149,3 +185,36 @@ def extraction_grid(resolved: DataFrame, months: list[tuple[int, int]], chunk: i
     return chunks.crossJoin(F.broadcast(days)).select("tag", "day_start", "chunk_id", "day_end")
 
 
+def summary_coverage(resolved: DataFrame, months: list[tuple[int, int]], responses: DataFrame, flat: DataFrame) -> DataFrame:
+    """Per resolved tag and day: requests made, ten-minute averages received, and what that means.
+
+    ``flat``: the flattened items of ``responses``. Every status but 'complete' calls for a new request.
+    """
+    grid = resolved.select("tag").crossJoin(F.broadcast(month_days(resolved.sparkSession, months).select("day_start")))
+    last_moment = F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")
+    days = F.sequence(F.date_trunc("day", "window_start"), F.date_trunc("day", last_moment), F.expr("INTERVAL 1 DAY"))
+    requests = (
+        responses.where(F.col("window_start") < F.col("window_end"))
+        .select(F.explode(F.array_distinct(F.json_object_keys("body"))).alias("tag"), days.alias("days"))
+        .select("tag", F.explode("days").alias("day_start"))
+        .groupBy("tag", "day_start")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    bucket = F.floor(F.unix_seconds("Timestamp") / (10 * 60))
+    found = (
+        flat.where((F.col("type") == "Average") & F.col("value").isNotNull() & F.col("Timestamp").isNotNull())
+        .select("tag", F.date_trunc("day", "Timestamp").alias("day_start"), bucket.alias("bucket"))
+        .distinct()
+        .groupBy("tag", "day_start")
+        .agg(F.count(F.lit(1)).cast("int").alias("buckets_found"))
+    )
+    n = F.col("buckets_found")
+    return (
+        grid.join(requests, ["tag", "day_start"], "left")
+        .join(found, ["tag", "day_start"], "left")
+        .na.fill(0, ["requests", "buckets_found"])
+        .withColumn(
+            "status",
+            F.when(n == 24 * 6, "complete").when(n > 0, "partial").when(F.col("requests") > 0, "failed").otherwise("missing"),
+        )
+    )

@@ -159,26 +159,26 @@ def add_cells(plan: DataFrame, mapped: DataFrame, matches: DataFrame) -> DataFra
     )
 
 
-def reconcile_outcomes(batched: DataFrame, batch_acks: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Each planned write's status and resulting row, matched to acknowledgements by key.
+def reconcile_outcomes(planned: DataFrame, acks: DataFrame) -> DataFrame:
+    """Each planned write's status, the batch it was sent in and its row.
 
-    ``batch_acks``: (operation, batch_id, succeeded, error); ``new_rows``:
-    (claim_id, new_row_id) for added rows the service created. A batch without an
-    acknowledgement counts as failed.
+    ``acks`` holds one acknowledgement per claim and operation: (claim_id, operation, batch_id,
+    status, error, sheet_row_id). A write without one counts as failed.
     """
-    joined = batched.join(batch_acks, ["operation", "batch_id"], "left").join(new_rows, "claim_id", "left")
-    ok = F.coalesce(F.col("succeeded"), F.lit(False))
-    return joined.select(
+    found = acks.select(
+        "claim_id", "operation", "batch_id", "status", "error", F.col("sheet_row_id").alias("new_row_id")
+    )
+    return planned.drop("batch_id").join(found, ["claim_id", "operation"], "left").select(
         "claim_id",
         "record_id",
         "operation",
         "batch_id",
-        F.when(ok, "success").otherwise("failed").alias("status"),
+        F.coalesce("status", F.lit("failed")).alias("status"),
         F.when(F.col("operation") == "update", F.col("sheet_row_id"))
-        .when(ok, F.col("new_row_id"))
+        .when(F.col("status") == "success", F.col("new_row_id"))
         .cast("bigint")
         .alias("sheet_row_id"),
-        F.when(~ok, F.coalesce(F.col("error"), F.lit("no acknowledgement"))).alias("error"),
+        F.when(F.col("status").isNull(), "no acknowledgement").otherwise(F.col("error")).alias("error"),
     )
 
 

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from plantkit.functions import fields as rules
 from plantkit.functions.values import as_text
+from plantkit.operators import acknowledgements as ak
 from plantkit.operators import claims as cl
 from plantkit.operators import hierarchy as hi
 from plantkit.operators import metrics as me
+from plantkit.operators import outages as ou
 from plantkit.operators import tracker as tr
 from plantkit.session import cut_lineage, fresh_path, shared_path, use_utc
 from plantkit.sources import records as rec
@@ -27,6 +29,11 @@ from plantkit.sources import stage
 from plantkit.sources.tables import read_table
 
 
+# The months of sensor readings set against outages, UTC.
+TELEMETRY_START = datetime(2024, 7, 1, tzinfo=timezone.utc)
+TELEMETRY_END = datetime(2024, 10, 1, tzinfo=timezone.utc)
+
+
 def _instant(ts: datetime) -> Column:
     """A run time as a UTC instant, whatever the driver's own time zone; without a zone it counts as UTC."""
     aware = ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
@@ -172,8 +179,8 @@ class ClaimSync:
         return hi.subtask_counts(self.adds, self.expanded)
 
     # -- outcomes ------------------------------------------------------------
-    def outcomes(self, batch_acks: DataFrame, new_rows: DataFrame) -> DataFrame:
-        return tr.reconcile_outcomes(self.batched, batch_acks, new_rows)
+    def outcomes(self, acks: DataFrame) -> DataFrame:
+        return tr.reconcile_outcomes(self.batched, acks)
 
     def summary(self, outcomes: DataFrame) -> DataFrame:
         parents = tr.successful_parents(outcomes)
@@ -337,7 +344,8 @@ def assign_batches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def claim_sync(spark: SparkSession, base: str) -> DataFrame:
-    return ClaimSync(spark, base).claim_sync()
+    """Run the whole sync into a new folder and return its plan of adds and updates."""
+    return spark.read.parquet(run_claim_sync(spark, base, fresh_path(spark, "claim_sync"))["plan"])
 
 
 def match_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -422,41 +430,67 @@ def land_raw_sheets(spark: SparkSession, base: str, run_ts: datetime | None = No
     return spark.read.parquet(path).where(F.col("extracted_at") == _instant(ts)).drop("extract_date", "extract_run")
 
 
-def run_claim_sync(
-    spark: SparkSession,
-    base: str,
-    out_dir: str,
-    run_ts: datetime | None = None,
-    batch_acks: DataFrame | None = None,
-    new_rows: DataFrame | None = None,
-) -> dict[str, str]:
+def sheet_acknowledgements(spark: SparkSession, base: str) -> DataFrame:
+    """The sheet service's replies as one acknowledgement per claim sent."""
+    use_utc(spark)
+    return ak.sheet_acknowledgements(read_table(spark, base, "write_replies"))
+
+
+def _outcomes(job: ClaimSync) -> DataFrame:
+    return job.outcomes(ak.latest_acknowledgements(sheet_acknowledgements(job.spark, job.base)))
+
+
+def reconcile_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """The outcome of each planned write, by its latest acknowledgement."""
+    return _outcomes(ClaimSync(spark, base)).select("claim_id", "operation", "batch_id", "status", "sheet_row_id")
+
+
+def place_claim_tasks(spark: SparkSession, base: str) -> DataFrame:
+    """The task rows to write under every added claim that the sheet service accepted."""
+    job = ClaimSync(spark, base)
+    return hi.place_tasks(tr.successful_parents(_outcomes(job)), job.phases, hi.template_cells(job.outline, job.matches))
+
+
+def run_claim_sync(spark: SparkSession, base: str, out_dir: str, run_ts: datetime | None = None) -> dict[str, str]:
     """Run the daily claim sync and write its tables under ``out_dir``.
 
     Lands the raw records and sheet rows, writes the plan, the cell changes and the
-    template expansion; with the sheet service's acknowledgements it also writes
-    the outcomes and the one-row summary. Returns the paths written.
+    template expansion, then the outcomes by the replies received so far and the one-row
+    summary. Returns the paths written.
     """
     job = ClaimSync(spark, base)
     ts = run_ts or _now()
     root = out_dir.rstrip("/")
-    paths = {}
     cl.load_field_mapping(job.field_map).count()
     land_raw_records(spark, base, ts, f"{root}/raw_records")
     land_raw_sheets(spark, base, ts, f"{root}/raw_sheets")
-    stamp = stage.run_stamp(ts)
+    outcomes = _outcomes(job)
     outputs = {
         "plan": job.claim_sync(),
         "update_cells": job.update_cells,
         "add_cells": job.add_cells,
         "template_rows": job.expanded,
+        "outcomes": outcomes,
+        "summary": job.summary(outcomes),
     }
-    if batch_acks is not None and new_rows is not None:
-        outcomes = job.outcomes(batch_acks, new_rows)
-        outputs["outcomes"] = outcomes
-        outputs["summary"] = job.summary(outcomes)
+    paths = {name: f"{root}/{name}/run={stage.run_stamp(ts)}" for name in outputs}
     for name, df in outputs.items():
-        paths[name] = f"{root}/{name}/run={stamp}"
         df.write.mode("overwrite").parquet(paths[name])
     return paths
 
 
+# -- outages ---------------------------------------------------------------------
+def outage_change_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of a field between two fetches of an outage record."""
+    job = ClaimSync(spark, base)
+    return ou.change_history(job.records, job.record_fields)
+
+
+def outage_telemetry(
+    spark: SparkSession, base: str, start: datetime = TELEMETRY_START, end: datetime = TELEMETRY_END
+) -> DataFrame:
+    """What the sensors of a plant showed during each of its outages."""
+    job = ClaimSync(spark, base)
+    spans = ou.outage_spans(job.records, job.record_fields, start, end)
+    history, catalog, readings = (read_table(spark, base, t) for t in ("price_history", "point_catalog", "sensor_readings"))
+    return ou.outage_telemetry(spans, history, catalog, readings, start, end)

@@ -6,6 +6,7 @@ summaries the historian already computed (flattened from its JSON replies).
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from plantkit.sources import stage
 from plantkit.sources import summaries as sm
 from plantkit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The rollup window: July to September 2024, UTC.
 ROLLUP_START = datetime(2024, 7, 1, tzinfo=timezone.utc)
 ROLLUP_END = datetime(2024, 10, 1, tzinfo=timezone.utc)
@@ -43,8 +46,13 @@ def resolve_tags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tag_coverage(spark: SparkSession, base: str) -> DataFrame:
-    readings = _readings(spark, base)
-    return ts.tag_coverage(readings, ts.resolve_tags(readings, read_table(spark, base, "point_catalog")))
+    return ts.tag_coverage(_readings(spark, base), read_table(spark, base, "point_catalog"))
+
+
+def summary_coverage(spark: SparkSession, base: str, months: list[tuple[int, int]] = ROLLUP_MONTHS) -> DataFrame:
+    """Which days of which tags lack historian summaries."""
+    responses = _responses(spark, base)
+    return ts.summary_coverage(resolve_tags(spark, base), months, responses, sm.flatten_summaries(responses))
 
 
 def extraction_grid(spark: SparkSession, base: str, months: list[tuple[int, int]] = ROLLUP_MONTHS, chunk: int = TAG_CHUNK) -> DataFrame:
@@ -54,11 +62,9 @@ def extraction_grid(spark: SparkSession, base: str, months: list[tuple[int, int]
 def rollup(readings: DataFrame, catalog: DataFrame, start: datetime, end: datetime, every_minutes: int) -> DataFrame:
     """Summaries of the resolved tags in the monthly table's shape.
 
-    Unresolved tags are removed before the heavy work; the resolved list is bounded
-    by the point catalog, and the join lets Spark broadcast it when it is small.
+    Tags missing from the point catalog are removed before the heavy work.
     """
-    resolved = ts.resolve_tags(readings, catalog).select("tag")
-    wanted = readings.join(resolved, "tag", "left_semi")
+    wanted = readings.join(catalog.select("tag"), "tag", "left_semi")
     summary = ts.time_weighted_summary(wanted, start, end, every_minutes)
     out = summary.select(
         "tag",
@@ -73,20 +79,30 @@ def rollup(readings: DataFrame, catalog: DataFrame, start: datetime, end: dateti
 def telemetry_rollup(
     spark: SparkSession, base: str, start: datetime = ROLLUP_START, end: datetime = ROLLUP_END, every_minutes: int = BUCKET_MINUTES
 ) -> DataFrame:
-    return rollup(_readings(spark, base), read_table(spark, base, "point_catalog"), start, end, every_minutes)
+    """Run the rollup into a new monthly table and return its rows."""
+    path = fresh_path(spark, "telemetry_rollup")
+    run_telemetry_rollup(spark, base, path, start, end, every_minutes)
+    return spark.read.parquet(path).select("tag", "Timestamp", "Average", "Minimum", "Maximum", "year", "month")
 
 
 def run_telemetry_rollup(
-    spark: SparkSession, base: str, out_dir: str, start: datetime = ROLLUP_START, end: datetime = ROLLUP_END
-) -> dict:
+    spark: SparkSession,
+    base: str,
+    out_dir: str,
+    start: datetime = ROLLUP_START,
+    end: datetime = ROLLUP_END,
+    every_minutes: int = BUCKET_MINUTES,
+) -> dict[str, int]:
     """Write the rollup by year and month, replacing only months with data; report tag counts."""
     readings = _readings(spark, base)
     catalog = read_table(spark, base, "point_catalog")
-    stage.write_monthly(rollup(readings, catalog, start, end, BUCKET_MINUTES), out_dir)
-    coverage = ts.tag_coverage(readings, ts.resolve_tags(readings, catalog)).agg(
+    stage.write_monthly(rollup(readings, catalog, start, end, every_minutes), out_dir)
+    coverage = ts.tag_coverage(readings, catalog).agg(
         F.count(F.lit(1)).alias("requested"), F.count_if("resolved").alias("resolved")
     ).first()
-    return {"requested": coverage["requested"], "resolved": coverage["resolved"], "failed": coverage["requested"] - coverage["resolved"]}
+    tags = {**coverage.asDict(), "failed": coverage["requested"] - coverage["resolved"]}
+    log.info("telemetry rollup, tags: %s", tags)
+    return tags
 
 
 def _responses(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,11 @@ from plantkit.functions.values import member, null_if_json_null
 FIELDS_SCHEMA = "map<string, variant>"
 WRITTEN_SCHEMA = "map<string, struct<value: string>>"
 
+# A JSON number and all before it back to the last one: punctuation, words and whole strings.
+NUMBER_IN_JSON = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Marks a number while it is read as a string: a private-use character, which texts don't hold.
+NUMBER_MARK = "\uf6e1"
+
 # Fields the claim filter names by id: the claim flag and the outage start (epoch ms).
 CLAIM_FLAG_FIELD = "516"
 START_FIELD = "440"
@@ -38,9 +43,25 @@ def field_value(field_map: Column, field_id: Column) -> Column:
     return null_if_json_null(member(entry, "$.value"))
 
 
+def written_values(fields: Column) -> Column:
+    """A map from field id text to the text of its 'value' member, with numbers as written.
+
+    Spark renders a JSON number anew when it reads it as a string (``1e3`` becomes ``1000.0``), so
+    numbers are turned into marked strings first. Objects and arrays are compact JSON.
+    """
+    marked = F.regexp_replace(fields, NUMBER_IN_JSON, f'$1"{NUMBER_MARK}$2"')
+    entries = F.from_json(marked, WRITTEN_SCHEMA)
+
+    def unmarked(entry: Column) -> Column:
+        nested = F.regexp_replace(entry["value"], f'"{NUMBER_MARK}([^"]*)"', "$1")
+        return F.replace(nested, F.lit(NUMBER_MARK), F.lit(""))
+
+    return F.transform_values(entries, lambda _, entry: unmarked(entry))
+
+
 def written_value(fields: Column, field_id: Column) -> Column:
-    """The text of the 'value' member under a field id read as a string, so that 5.0 keeps its fraction."""
-    return F.try_element_at(F.from_json(fields, WRITTEN_SCHEMA), field_id.cast("string"))["value"]
+    """The text of the 'value' member under a field id, a number as written."""
+    return F.try_element_at(written_values(fields), field_id.cast("string"))
 
 
 def label_ids(record_fields: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ INPUT_TABLES = (
     "sheet_columns",
     "sheet_rows",
     "price_history",
+    "write_replies",
 )
 
 

@@ -107,11 +107,16 @@ def test_reconcile_by_claim_id(spark):
         [(str(i), i, "add", None, i // 100) for i in range(150)],
         "claim_id string, record_id long, operation string, sheet_row_id long, batch_id int",
     )
-    acks = spark.createDataFrame([("add", 0, False, "batch rejected"), ("add", 1, True, None)],
-                                 "operation string, batch_id int, succeeded boolean, error string")
-    new_rows = batched.where("batch_id = 1").select("claim_id", (F.col("record_id") + 1000).alias("new_row_id"))
-    out = {r["claim_id"]: (r["status"], r["sheet_row_id"]) for r in tr.reconcile_outcomes(batched, acks, new_rows).collect()}
+    ok = F.col("batch_id") == 1
+    acks = batched.select(
+        "claim_id", "operation", "batch_id",
+        F.when(ok, "success").otherwise("failed").alias("status"),
+        F.when(~ok, "batch rejected").alias("error"),
+        F.when(ok, F.col("record_id") + 1000).alias("sheet_row_id"),
+    )
+    outcomes = tr.reconcile_outcomes(batched, acks)
+    out = {r["claim_id"]: (r["status"], r["sheet_row_id"]) for r in outcomes.collect()}
     assert out["0"] == ("failed", None)
     assert out["120"] == ("success", 1120)
-    stats = {r["batch_id"]: (r["size"], r["succeeded"], r["error"]) for r in tr.batch_stats(tr.reconcile_outcomes(batched, acks, new_rows)).collect()}
+    stats = {r["batch_id"]: (r["size"], r["succeeded"], r["error"]) for r in tr.batch_stats(outcomes).collect()}
     assert stats == {0: (100, False, "batch rejected"), 1: (50, True, None)}
