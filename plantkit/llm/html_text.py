@@ -37,11 +37,14 @@ ASIDE_WORDS = frozenset(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTAINERS = frozenset(["article", "main"])
+# Classes of these tell about the whole page or post, such as has-sidebar or comments-open.
+NEVER_ASIDE = CONTAINERS | {"body", "html"}
 LONGEST_GROUP = 8
 
+# A head needs no rule: all its text is in elements skipped anyway, and its end tag may be missing.
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|title|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|iframe|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
@@ -52,6 +55,8 @@ Block = tuple[tuple[str, ...], str]
 
 
 def _label(tag: str, attributes: str) -> str:
+    if tag in NEVER_ASIDE:
+        return tag
     words = " ".join(filter(None, (x for found in _MARKS.findall(attributes) for x in found))).lower() if attributes else ""
     beside = tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
     return ("-" if beside else "") + tag

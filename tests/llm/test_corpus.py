@@ -191,6 +191,17 @@ def test_page_text(spark):
     assert {r["page_id"]: r["text"] for r in got} == {1: "T & U\n\nOne two\n\nThree bold", 2: "", 3: "plain"}
 
 
+def test_page_classes_and_open_head_keep_the_article(spark):
+    pages = [
+        "<body class='has-sidebar'><article class='post comments-open'><p>One</p></article></body>",
+        "<html class=banner><head><meta charset=utf-8><title>T</title><body><main id=menu><p>Two</p></main></body>",
+        "<head><title>T</title><p>Three</p>",
+    ]
+    rows = [(k, f"http://{k}.org/", page) for k, page in enumerate(pages)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {0: "One", 1: "Two", 2: "Three"}
+
+
 def test_wrapper_generalizes():
     assert html_text.align(["a", "(li #text)+", "b"], ["a", "b", "c"]) == ["a", "(li #text)*", "b", "(c)?"]
 
