@@ -3,14 +3,18 @@
 A page is read as a stream of block elements and text slots. Repeats in the stream are folded
 into groups, and the streams of one host are aligned one after the other: what all share
 stays, what some lack becomes optional, what recurs becomes repeated. The result is a
-union-free regular expression, the host's wrapper. The wrapper's part that carries most text
-outside menus, adverts and the like is the article.
+union-free regular expression, the host's wrapper. Each page is matched against it: text that
+many pages have in the same slot belongs to the template, and the article is the smallest
+element that holds the rest, apart from menus, adverts and the like. It is chosen for each
+layout, as the pages of a host can differ in it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkit.llm.url_filter import host_and_path
+from plantkit.session import fresh_path
 from plantkit.sources.tables import read_table
 
 # Elements that begin a new block of text; all others are inline markup.
@@ -40,6 +45,17 @@ CONTAINERS = frozenset(["article", "main"])
 # Classes of these tell about the whole page or post, such as has-sidebar or comments-open.
 NEVER_ASIDE = CONTAINERS | {"body", "html"}
 LONGEST_GROUP = 8
+# Text slots of an item folded twice.
+SLOTS = LONGEST_GROUP**2
+PARTS = 64
+# A page with less than one in so many characters of its own is a copy of others.
+COPIED = 10
+MAX_BROADCAST_ROWS = 20_000
+# How often a host's pages of a layout have a text in a slot; low and high are marks of whole pages.
+FACTS = {
+    "host": pa.string(), "key": pa.int64(), "slot": pa.int64(), "path": pa.string(), "mark": pa.int64(),
+    "n": pa.int64(), "chars": pa.int64(), "low": pa.int64(), "high": pa.int64(),
+}
 
 # A head needs no rule: all its text is in elements skipped anyway, and its end tag may be missing.
 _TOKENS = re.compile(
@@ -116,9 +132,13 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
     return blocks, stream
 
 
-def fold(stream: list[str]) -> list[str]:
-    """Replace adjacent repeats of up to ``LONGEST_GROUP`` tokens by one group, ``(...)+``."""
+def fold(stream: list[str]) -> tuple[list[str], list[tuple[int, int]]]:
+    """Replace adjacent repeats of up to ``LONGEST_GROUP`` tokens by one group, ``(...)+``.
+
+    Also tells for each token its place: the item it went to, and its position in that group.
+    """
     folded: list[str] = []
+    places: list[tuple[int, int]] = []
     k = 0
     while k < len(stream):
         for size in range(1, min(LONGEST_GROUP, (len(stream) - k) // 2) + 1):
@@ -127,27 +147,30 @@ def fold(stream: list[str]) -> list[str]:
             while stream[end : end + size] == unit:
                 end += size
             if end > k + size:
+                places += [(len(folded), j % size) for j in range(end - k)]
                 folded.append(f"({' '.join(unit)})+")
                 k = end
                 break
         else:
+            places.append((len(folded), 0))
             folded.append(stream[k])
             k += 1
-    return folded
+    return folded, places
+
+
+def _core(item: str) -> str:
+    return item.rstrip("+?*").removeprefix("(").removesuffix(")") if item[-1] in "+?*" else item
 
 
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
     """Generalize a wrapper so that it also matches another stream; groups end in ``+``, ``?`` or ``*``."""
 
-    def core(item: str) -> str:
-        return item.rstrip("+?*").removeprefix("(").removesuffix(")")
-
     def marked(item: str, optional: bool, repeated: bool) -> str:
         optional, repeated = optional or item[-1] in "?*", repeated or item[-1] in "+*"
-        return f"({core(item)}){'*' if optional and repeated else '?' if optional else '+'}" if optional or repeated else item
+        return f"({_core(item)}){'*' if optional and repeated else '?' if optional else '+'}" if optional or repeated else item
 
     merged: list[str] = []
-    matcher = SequenceMatcher(None, [core(x) for x in wrapper], [core(x) for x in stream], autojunk=False)
+    matcher = SequenceMatcher(None, [_core(x) for x in wrapper], [_core(x) for x in stream], autojunk=False)
     for same, a, b, c, d in matcher.get_opcodes():
         if same == "equal":
             merged += [marked(x, y[-1] in "?*", y[-1] in "+*") for x, y in zip(wrapper[a:b], stream[c:d])]
@@ -156,60 +179,158 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
     return merged
 
 
-def _container(around: tuple[str, ...]) -> str | None:
-    """The path of the element that holds a block as part of an article; None beside it."""
-    if any(x[0] == "-" for x in around):
-        return None
-    inner = [k for k, x in enumerate(around) if x in CONTAINERS]
-    return ">".join(around[: inner[0] + 1] if inner else around[:-1])
+def match(wrapper: list[str], layout: list[str]) -> list[int]:
+    """For each item of a layout, its place in the wrapper.
+
+    An item that the alignment leaves out gets a negative number, the same for equal items.
+    """
+    ours, theirs = [_core(x) for x in wrapper], [_core(x) for x in layout]
+    found = [-1 - zlib.crc32(x.encode()) for x in theirs]
+    for a, b, size in SequenceMatcher(None, ours, theirs, autojunk=False).get_matching_blocks():
+        found[b : b + size] = range(a, a + size)
+    return found
+
+
+def _mark(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper, article`` from ``host, html``: the expression and the path of its main part.
+def read_layout(page: str) -> tuple[str, list[tuple[int, str, str]]]:
+    """The page's folded stream, an item a line, and its texts that are not beside the article.
 
-    Equal folded streams are merged before a host's are aligned, so a group holds the layouts
-    of a host, not its pages.
+    Each text comes with its slot, ``SLOTS`` times the item plus the position in it, and its path.
     """
+    blocks, stream = read_blocks(page)
+    # Fold twice, so that repeats of groups meet as well.
+    once, inner = fold(stream)
+    layout, outer = fold(once)
+    slots = [outer[k][0] * SLOTS + outer[k][1] * LONGEST_GROUP + j for (k, j), x in zip(inner, stream) if x == "#text"]
+    texts = [(slot, ">".join(around), text) for slot, (around, text) in zip(slots, blocks) if not any(x[0] == "-" for x in around)]
+    return "\n".join(layout), texts
+
+
+def find_article(chars: dict[str, int]) -> str:
+    """The path of the article's element, from the text at each path.
+
+    An element named as article goes first, then the element with most text.
+    """
+    filled = {tuple(path.split(">")) if path else (): n for path, n in chars.items() if n > 0}
+    named: Counter[tuple[str, ...]] = Counter()
+    for path, n in filled.items():
+        if inner := [k for k, x in enumerate(path) if x in CONTAINERS]:
+            named[path[: inner[0] + 1]] += n
+    if named:
+        return ">".join(max(named, key=lambda p: (named[p], p)))
+    holders = {path[:k] for path in filled for k in range(len(path))}
+    held: Counter[tuple[str, ...]] = Counter()
+    for path, n in filled.items():
+        held[path if path in holders else path[:-1]] += n
+    best = max(held, key=lambda p: (held[p], p), default=())
+    return ">".join(best)
+
+
+def learn_wrappers(layouts: DataFrame) -> DataFrame:
+    """``host, wrapper`` from the distinct ``host, key, layout``.
+
+    A host's layouts are aligned in up to ``PARTS`` groups first, and then the results.
+    """
+
+    def wrap(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        merged = reduce(align, [x.split("\n") if x else [] for x in sorted(rows["layout"].unique())])
+        return pd.DataFrame({"host": [key[0]], "layout": ["\n".join(merged)]})
+
+    parts = layouts.groupBy("host", F.pmod("key", F.lit(PARTS))).applyInPandas(wrap, "host string, layout string")
+    return parts.groupBy("host").applyInPandas(wrap, "host string, layout string").withColumnRenamed("layout", "wrapper")
+
+
+def _stored(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """A stored copy, and the same for the small side of a join: broadcast if it has few rows."""
+    path = fresh_path(df.sparkSession, "pages", name)
+    df.write.parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    return copy, F.broadcast(copy) if copy.count() <= MAX_BROADCAST_ROWS else copy
 
-    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def learn_articles(pages: DataFrame) -> DataFrame:
+    """``host, key, article, template`` from ``host, html``, for each layout of a host.
+
+    ``article`` is the path of the article's element, ``template`` the slots and marks of texts
+    that the host's pages share: at least half of the pages with the wrapper's slot have them
+    there, and these are not all copies of one page.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[tuple[str, str, str]] = Counter()
+            found: dict[tuple, list[int]] = {}
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                blocks, stream = read_blocks(page)
-                # Fold twice, so that repeats of groups meet as well.
-                layout = "\n".join(fold(fold(stream)))
-                found[host, layout, ""] += 0
-                for around, text in blocks:
-                    if (path := _container(around)) is not None:
-                        found[host, layout, path] += len(text)
-            hosts, streams, paths = (list(x) for x in zip(*found)) if found else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(streams, pa.string()), pa.array(paths, pa.string()), pa.array(list(found.values()), pa.int64())],
-                names=["host", "layout", "path", "chars"],
-            )
-
-    def wrap(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
-        # Articles named as such go first, then the element with most text.
-        mass = rows.groupby("path")["chars"].sum()
-        best = max(mass.index, key=lambda p: (p.rpartition(">")[2] in CONTAINERS and mass[p] > 0, mass[p], p))
-        wrapper = reduce(align, [layout.split("\n") if layout else [] for layout in sorted(rows["layout"].unique())])
-        return pd.DataFrame({"host": [key[0]], "wrapper": [" ".join(wrapper)], "article": [best]})
+                layout, texts = read_layout(page)
+                key, whole = _mark(layout), _mark("\n".join(x[2] for x in texts))
+                # The layout itself stands in slot -1.
+                for slot, path, mark, size in {(-1, layout, 0, 0), *((s, p, _mark(t), len(t)) for s, p, t in texts)}:
+                    seen = found.setdefault((host, key, slot, path, mark), [0, 0, whole, whole])
+                    seen[:] = seen[0] + 1, seen[1] + size, min(seen[2], whole), max(seen[3], whole)
+            rows = [(*k, *v) for k, v in found.items()]
+            columns = zip(*rows) if rows else [[]] * len(FACTS)
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, FACTS.values())], names=list(FACTS))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wrappers, layouts = (batch.column(k).to_pylist() for k in (3, 4))
+            places = [match(w.split("\n"), x.split("\n")) if x else [] for w, x in zip(wrappers, layouts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(places, pa.list_(pa.int64()))], names=["host", "key", "pages", "places"])
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            articles = [find_article({x["path"]: x["chars"] for x in parts}) for parts in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(articles, pa.string())], names=["host", "key", "template", "article"])
+
+    schema = ", ".join(f"{name} {'string' if kind == pa.string() else 'long'}" for name, kind in FACTS.items())
+    facts, _ = _stored(
+        pages.mapInArrow(count, schema)
+        .groupBy("host", "key", "slot", "path", "mark")
+        .agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.min("low").alias("low"), F.max("high").alias("high")),
+        "texts",
+    )
+    layouts = facts.where("slot = -1").select("host", "key", F.col("n").alias("pages"), F.col("path").alias("layout"))
+    placed, places = _stored(
+        layouts.join(learn_wrappers(layouts), "host")
+        .select("host", "key", "pages", "wrapper", "layout")
+        .mapInArrow(place, "host string, key long, pages long, places array<long>"),
+        "places",
+    )
+    item = F.expr(f"places[cast(slot div {SLOTS} as int)]")
+    texts = facts.where("slot >= 0").join(places.drop("pages"), ["host", "key"]).withColumn("item", item).drop("places")
+    texts = texts.withColumn("inside", F.col("slot") % SLOTS)
+    filled = placed.select("host", "pages", F.explode("places").alias("item")).groupBy("host", "item").agg(F.sum("pages").alias("pages"))
+    _, template = _stored(
+        texts.groupBy("host", "item", "inside", "mark")
+        .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .where("low < high")
+        .join(filled, ["host", "item"])
+        .where("2 * n >= pages")
+        .select("host", "item", "inside", "mark", F.lit(True).alias("shared")),
+        "template",
+    )
     return (
-        pages.mapInArrow(layouts, "host string, layout string, path string, chars long")
-        .groupBy("host", "layout", "path")
-        .agg(F.sum("chars").alias("chars"))
-        .groupBy("host")
-        .applyInPandas(wrap, "host string, wrapper string, article string")
+        texts.join(template, ["host", "item", "inside", "mark"], "left")
+        .groupBy("host", "key", "path")
+        .agg(
+            F.sum(F.when(F.col("shared"), 0).otherwise(F.col("chars"))).alias("chars"),
+            F.collect_set(F.when(F.col("shared"), F.struct("slot", "mark"))).alias("template"),
+        )
+        .groupBy("host", "key")
+        .agg(F.flatten(F.collect_list("template")).alias("template"), F.collect_list(F.struct("path", "chars")).alias("parts"))
+        .select("host", "key", "template", "parts")
+        .mapInArrow(choose, "host string, key long, template array<struct<slot:long,mark:long>>, article string")
     )
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per input row: the id, the url and ``text``, the article's blocks parted by blank lines.
 
-    Null and empty pages have empty text; pages without a host share one wrapper; a page that
-    lacks its host's article element is read by its own largest one; repeated rows are read
-    alike; other columns are ignored.
+    Null and empty pages have empty text; pages without a host share one wrapper; a page with
+    hardly any text of its own is a copy of others and keeps what it shares with them; repeated
+    rows are read alike; other columns are ignored.
     """
     read = pages.select(
         F.col(id_col).alias("id"),
@@ -217,24 +338,37 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         host_and_path(F.col(url_col))[0].alias("host"),
         F.coalesce(html_col, F.lit("")).alias("html"),
     )
-    articles = learn_wrappers(read.select("host", "html")).select("host", "article")
+    _, articles = _stored(learn_articles(read.select("host", "html")), "articles")
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("slot", pa.int64()), ("mark", pa.int64()), ("path", pa.string()), ("text", pa.string())]))
         for batch in batches:
-            texts = []
-            for page, article in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                parts = [(path, text) for around, text in read_blocks(page)[0] if (path := _container(around)) is not None]
-                mass: Counter[str] = Counter()
-                for path, text in parts:
-                    mass[path] += len(text)
-                chosen = article if article in mass else max(mass, key=mass.__getitem__, default="")
-                texts.append("\n\n".join(text for path, text in parts if path == chosen or path.startswith(chosen + ">")))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["id", "url", "text"])
-
-    joined = read.join(articles, "host", "left").select("id", "url", "html", "article")
+            keys, blocks = [], []
+            for page in batch.column(3).to_pylist():
+                layout, texts = read_layout(page)
+                keys.append(_mark(layout))
+                blocks.append([{"slot": s, "mark": _mark(t), "path": p, "text": t} for s, p, t in texts])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(keys, pa.int64()), pa.array(blocks, kind)], names=["id", "url", "host", "key", "blocks"]
+            )
+
     kind = pages.schema[id_col].dataType.simpleString()
-    found = joined.mapInArrow(extract, f"id {kind}, url string, text string")
-    return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
+    blocks = "array<struct<slot:long,mark:long,path:string,text:string>>"
+    inside = "filter(blocks, x -> article = '' or x.path = article or startswith(x.path, article || '>'))"
+    own = "filter(inside, x -> not array_contains(template, struct(x.slot, x.mark)))"
+    size = "aggregate({0}, 0L, (n, x) -> n + char_length(x.text))"
+    return (
+        read.mapInArrow(split, f"id {kind}, url string, host string, key long, blocks {blocks}")
+        .join(articles, ["host", "key"], "left")
+        .withColumn("inside", F.expr(inside))
+        .withColumn("own", F.expr(own))
+        .withColumn("kept", F.expr(f"if({size.format('own')} * {COPIED} < {size.format('inside')}, inside, own)"))
+        .select(
+            F.col("id").alias(id_col),
+            F.col("url").alias(url_col),
+            F.expr("coalesce(array_join(transform(kept, x -> x.text), '\n\n'), '')").alias("text"),
+        )
+    )
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

@@ -202,6 +202,20 @@ def test_page_classes_and_open_head_keep_the_article(spark):
     assert {r["page_id"]: r["text"] for r in got} == {0: "One", 1: "Two", 2: "Three"}
 
 
+def page_texts(spark, pages):
+    rows = [(k, "http://a.org/", page) for k, page in enumerate(pages)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(got)]
+
+
+def test_template_text_is_dropped(spark):
+    own = [" ".join(words(random.Random(k), 20)) for k in range(4)]
+    page = "<body><div class='most-read'><p>Most read today</p></div><div><p>{}</p></div><div>All rights reserved</div></body>"
+    assert page_texts(spark, [page.format(x) for x in own]) == own
+    # Copies of a page are no template.
+    assert page_texts(spark, ["<body><p>Same</p></body>"] * 3) == ["Same"] * 3
+
+
 def test_wrapper_generalizes():
     assert html_text.align(["a", "(li #text)+", "b"], ["a", "b", "c"]) == ["a", "(li #text)*", "b", "(c)?"]
 
