@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import reduce
+from itertools import takewhile
 
 import pandas as pd
 import pyarrow as pa
@@ -44,6 +45,8 @@ ASIDE_WORDS = frozenset(
 CONTAINERS = frozenset(["article", "main"])
 # Classes of these tell about the whole page or post, such as has-sidebar or comments-open.
 NEVER_ASIDE = CONTAINERS | {"body", "html"}
+# Elements that hold running text or a heading.
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 LONGEST_GROUP = 8
 # Text slots of an item folded twice.
 SLOTS = LONGEST_GROUP**2
@@ -210,9 +213,10 @@ def read_layout(page: str) -> tuple[str, list[tuple[int, str, str]]]:
 
 
 def find_article(chars: dict[str, int]) -> str:
-    """The path of the article's element, from the text at each path.
+    """The path of the smallest element that holds the whole article, from the text at each path.
 
-    An element named as article goes first, then the element with most text.
+    An element named as article goes first. Otherwise it is the element with most text, widened
+    to the elements around it that hold paragraphs or headings themselves, and to the title.
     """
     filled = {tuple(path.split(">")) if path else (): n for path, n in chars.items() if n > 0}
     named: Counter[tuple[str, ...]] = Counter()
@@ -226,6 +230,12 @@ def find_article(chars: dict[str, int]) -> str:
     for path, n in filled.items():
         held[path if path in holders else path[:-1]] += n
     best = max(held, key=lambda p: (held[p], p), default=())
+    for path in filled:
+        around = path if path in holders else path[:-1]
+        if path and path[-1] == "h1":
+            best = tuple(x for x, _ in takewhile(lambda pair: pair[0] == pair[1], zip(best, around)))
+        elif (path in holders or path[-1:] and path[-1] in PROSE) and best[: len(around)] == around:
+            best = around
     return ">".join(best)
 
 

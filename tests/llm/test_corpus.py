@@ -216,6 +216,14 @@ def test_template_text_is_dropped(spark):
     assert page_texts(spark, ["<body><p>Same</p></body>"] * 3) == ["Same"] * 3
 
 
+def test_article_of_each_layout(spark):
+    own = [" ".join(words(random.Random(k), 40)) for k in range(6)]
+    pages = [f"<body><div><p>{x}</p></div></body>" for x in own[:4]]
+    pages.append(f"<body><div><p>By line</p></div><section><h2>Title</h2><p>{own[4]}</p></section></body>")
+    pages.append(f"<body><div><h2>Head</h2><p>Intro</p><section><p>{own[5]}</p></section></div></body>")
+    assert page_texts(spark, pages) == [*own[:4], f"Title\n\n{own[4]}", f"Head\n\nIntro\n\n{own[5]}"]
+
+
 def test_wrapper_generalizes():
     assert html_text.align(["a", "(li #text)+", "b"], ["a", "b", "c"]) == ["a", "(li #text)*", "b", "(c)?"]
 
