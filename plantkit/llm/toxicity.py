@@ -1,10 +1,11 @@
 """Toxicity scores from a small convolutional network over hashed words.
 
 A word is embedded as the sum of two hashed vectors, one for the word and one for its first
-letters, so that inflected forms share what is learned. Words that few training texts hold
+letters, so that inflected forms share what is learned. Words that few labelled texts hold
 count as blanks: they could only be learned by heart. Filters over one, two and three
 words slide over the whole text, and the strongest response of each decides. The decision
-threshold is calibrated for each language, which is told from the text itself.
+threshold is calibrated for each language, which is told from the text itself. The network is
+fitted on a sample; words are counted and thresholds set over all labelled texts.
 """
 
 from __future__ import annotations
@@ -26,11 +27,15 @@ MAX_TRAINING_ROWS = 8_000
 BUCKETS, WIDTH, FILTERS = 1 << 17, 8, 8
 SPANS = (1, 2, 3)
 PREFIX_BYTES = 4
-# A word or word beginning is learned when so many training texts hold it.
+# A word or word beginning is learned when so many labelled texts hold it.
 MIN_TEXTS = 3
 TRAINING_VISITS, BATCH, RATE = 50_000, 32, 0.1
-# Languages with fewer toxic rows in the calibration part share one threshold.
+# Languages with fewer toxic rows share one threshold.
 MIN_CALIBRATION = 10
+# Scores are counted in so many steps a unit.
+STEPS = 64
+# Labels are sent to the texts up to so many; beyond, the join is left to Spark.
+MAX_BROADCAST_LABELS = 1_000_000
 _PAD = max(SPANS)
 
 
@@ -98,18 +103,22 @@ class ToxicityModel:
             threshold = self.thresholds[self.languages.matches(texts).argmax(axis=1)]
         return 1 / (1 + np.exp(-np.clip(self.logits(texts) - threshold, -50, 50)))
 
-    def fit(self, texts: pa.Array, toxic: np.ndarray, seed: int = 31) -> None:
-        """Gradient descent with per-parameter rates; only the strongest windows carry gradients."""
+    def fit(self, texts: pa.Array, toxic: np.ndarray, holding: np.ndarray, seed: int = 31) -> None:
+        """Gradient descent with per-parameter rates; only the strongest windows carry gradients.
+
+        ``holding`` tells for each bucket how many labelled texts hold it.
+        """
         rng = np.random.default_rng(seed)
         docs = []
         for _, data, offsets in text_blocks(texts):
             buckets, at = _words(data, offsets)
             docs += [buckets[:, a:b] for a, b in zip(at[:-1], at[1:])]
-        holding = np.zeros(BUCKETS + 1, np.int64)
+        rare = np.append(holding < MIN_TEXTS, True)
+        # What the sample lacks has nothing to learn from and must not add noise either.
+        absent = np.ones(BUCKETS + 1, bool)
         for doc in docs:
-            holding[np.unique(doc)] += 1
-        rare = holding < MIN_TEXTS
-        self.vectors[rare] = 0
+            absent[doc] = False
+        self.vectors[rare | absent] = 0
         docs = [np.where(rare[doc], -1, doc) for doc in docs]
         weight = np.where(toxic == 1, np.sqrt((toxic == 0).sum() / max(1, (toxic == 1).sum())), 1.0)
         squares = [np.full(x.shape, 1e-2, np.float32) for x in (self.vectors, *self.filters, self.output)]
@@ -150,25 +159,82 @@ class ToxicityModel:
                 total[rows < 0] = 0
                 step(self.vectors, squares[0], total, rows)
 
-    def calibrate(self, texts: pa.Array, toxic: np.ndarray) -> None:
-        """For each language, the threshold with the fewest errors, halfway between scores."""
-        logits = self.logits(texts)
-        langs = self.languages.matches(texts).argmax(axis=1) if self.languages.languages else np.zeros(len(logits), int)
-
-        def best(where: np.ndarray) -> float:
-            order = np.argsort(logits[where])
-            x, y = logits[where][order], toxic[where][order]
-            errors = np.r_[0, np.cumsum(y)] + np.r_[np.cumsum((1 - y)[::-1])[::-1], 0]
-            cuts = np.r_[x[:1] - 1, (x[1:] + x[:-1]) / 2, x[-1:] + 1]
+    def calibrate(self, counts: pa.Table) -> None:
+        """For each language, the threshold with the fewest errors, halfway between scores.
+
+        ``counts`` has the rows ``n`` and the toxic ones by ``language``, ``fitted`` and step of
+        the score, with the lowest and highest score. Texts the network was fitted on only help
+        where the others hold too few toxic ones.
+        """
+        language, fitted, step, n, toxic, low, high = (
+            counts[x].to_numpy() for x in ("language", "fitted", "step", "n", "toxic", "low", "high")
+        )
+
+        def best(where: np.ndarray) -> float | None:
+            for part in (where & ~fitted, where):
+                if toxic[part].sum() >= MIN_CALIBRATION:
+                    break
+            else:
+                return None
+            return cut(part)
+
+        def cut(where: np.ndarray) -> float:
+            _, at = np.unique(step[where], return_inverse=True)
+            y, x = np.bincount(at, toxic[where]), np.bincount(at, (n - toxic)[where])
+            lowest, highest = np.full(len(y), np.inf), np.full(len(y), -np.inf)
+            np.minimum.at(lowest, at, low[where])
+            np.maximum.at(highest, at, high[where])
+            errors = np.r_[0, np.cumsum(y)] + np.r_[np.cumsum(x[::-1])[::-1], 0]
+            cuts = np.r_[lowest[:1] - 1, (lowest[1:] + highest[:-1]) / 2, highest[-1:] + 1]
             least = np.flatnonzero(errors == errors.min())
             return float(cuts[least[len(least) // 2]])
 
-        everywhere = np.ones(len(logits), bool)
-        shared = best(everywhere) if toxic.sum() else 0.0
-        self.thresholds = np.full(max(1, len(self.languages.languages)), shared)
-        for k in range(len(self.thresholds)):
-            if toxic[langs == k].sum() >= MIN_CALIBRATION:
-                self.thresholds[k] = best(langs == k)
+        everywhere = np.ones(len(n), bool)
+        shared = best(everywhere)
+        if shared is None:
+            shared = cut(everywhere) if toxic.sum() else 0.0
+        own = [best(language == k) for k in range(max(1, len(self.languages.languages)))]
+        self.thresholds = np.array([shared if x is None else x for x in own])
+
+
+def count_holding(texts: DataFrame) -> np.ndarray:
+    """In how many texts of the only column each bucket occurs, as a word or as its first letters."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holding = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0)):
+                buckets, at = _words(data, offsets)
+                places = np.repeat(np.arange(len(at) - 1), np.diff(at)) * BUCKETS + buckets
+                holding += np.bincount(np.unique(places[buckets >= 0]) % BUCKETS, minlength=BUCKETS)
+        found = np.flatnonzero(holding)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(holding[found])], names=["bucket", "n"])
+
+    counts = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    holding = np.zeros(BUCKETS, np.int64)
+    holding[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    return holding
+
+
+def count_scores(rows: DataFrame, model: ToxicityModel) -> pa.Table:
+    """The counts that ``calibrate`` takes, from ``_text``, ``_toxic`` and ``_fitted``."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, model = batch.column(0), shared.value
+            langs = model.languages.matches(texts).argmax(axis=1) if model.languages.languages else np.zeros(len(texts), int)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[1:], pa.array(langs, pa.int64()), pa.array(model.logits(texts), pa.float64())],
+                names=["toxic", "fitted", "language", "logit"],
+            )
+
+    scored = rows.select("_text", "_toxic", "_fitted").mapInArrow(score, "toxic double, fitted boolean, language long, logit double")
+    return (
+        scored.groupBy("language", "fitted", F.floor(F.col("logit") * STEPS).alias("step"))
+        .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"), F.min("logit").alias("low"), F.max("logit").alias("high"))
+        .toArrow()
+    )
 
 
 def train_toxicity(
@@ -182,30 +248,30 @@ def train_toxicity(
 ) -> ToxicityModel | None:
     """Fit the network on a sample of the labelled rows; None if no row is labelled.
 
-    ``max_rows`` bounds what the driver receives. A quarter of the sample only calibrates.
+    ``max_rows`` bounds the texts that the driver receives. A quarter of the sample is not fitted
+    on; it calibrates, as do all labelled rows outside the sample.
     """
     labelled = labels.where(F.col(toxic_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(toxic_col).cast("double").alias("_toxic")
     )
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    sample = (
-        docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
-        .join(F.broadcast(drawn), "_id")
-        .toArrow()
-        .sort_by("_id")
-        .combine_chunks()
-    )
+    n_labels = labelled.count()
+    share = min(1.0, max_rows / max(1, n_labels))
+    drawn = F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20))
+    fitted = drawn & (F.pmod(F.xxhash64("_id", F.lit("aside")), F.lit(4)) != 3)
+    labelled = labelled.select("*", drawn.alias("_drawn"), F.coalesce(fitted, F.lit(False)).alias("_fitted"))
+    read = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
+    sample = read.join(F.broadcast(labelled.where("_drawn")), "_id").toArrow().sort_by("_id").combine_chunks()
     if not sample.num_rows:
         return None
+    known = read.join(F.broadcast(labelled) if n_labels <= MAX_BROADCAST_LABELS else labelled, "_id")
     texts, toxic = sample["_text"].combine_chunks(), sample["_toxic"].to_numpy()
     model = ToxicityModel.start()
     model.languages = LanguageFilter.of_texts(texts, sample["_lang"].to_pylist())
-    aside = np.arange(len(toxic)) % 4 == 3
-    model.fit(texts.filter(pa.array(~aside)), toxic[~aside])
-    # With few rows the training part has to help.
-    part = aside if toxic[aside].sum() >= MIN_CALIBRATION else np.ones(len(toxic), bool)
-    model.calibrate(texts.filter(pa.array(part)), toxic[part])
+    part = sample["_fitted"].to_numpy()
+    if not part.any():
+        part = np.ones(len(part), bool)
+    model.fit(texts.filter(pa.array(part)), toxic[part], count_holding(known.select("_text")))
+    model.calibrate(count_scores(known, model))
     return model
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from plantkit.llm import (
     decontaminate, exact_dedup, hmm_score, html_text, language_id, near_dedup, packing, repeated_text, toxicity, url_filter,
 )
+from plantkit.llm.words import text_blocks
 
+DIGITS = str.maketrans("0123456789", "qrstuvwxyz")
 COLUMNS = "doc_id long, text string, lang string, digest string, row long"
 
 
@@ -169,6 +171,22 @@ def test_language_and_toxicity_held_out(spark, data_dir):
     assert judged.select(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_toxicity_learns_from_all_labels(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(1200):
+        # Made-up words stand for toxic ones.
+        letters, toxic = ("abcdefgh", "ijklmnop")[k % 2], k % 4 < 2
+        rows.append((k, " ".join(words(rng, 30, letters) + [f"zz{k // 4 % 60:02d}".translate(DIGITS)] * toxic), "xy"[k % 2], int(toxic)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train_toxicity(labelled, labelled.select("doc_id", "toxic"), max_rows=60)
+    # Sixty texts hold too few toxic ones of each language, and each toxic word hardly once.
+    assert len(set(model.thresholds)) == 2
+    rare = pa.array([f"zz{k:02d}".translate(DIGITS) for k in range(60)])
+    buckets = np.concatenate([toxicity._words(data, at)[0][0] for _, data, at in text_blocks(rare)])
+    assert model.vectors[buckets[buckets >= 0]].any(axis=1).sum() >= 10
+
+
 def test_texts_without_letters_have_no_language(docs, spark):
     trained = language_id.train_filter(docs)
     odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "é")], "doc_id long, text string")
