@@ -8,7 +8,7 @@ candidates with one pre-aggregated row per price series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantkit.functions import dates, labels
@@ -43,6 +43,10 @@ HISTORY_COLUMNS = (
     "PriceStartDate",
     "EconomicThresholdPrice",
 )
+HISTORY_SCHEMA = (
+    "ElementCode string, PlantName string, GlobalPlantcode string, PlantCode string, Subplant int, "
+    "PriceStartDate timestamp_ntz, EconomicThresholdPrice double"
+)
 CANDIDATE_COLUMNS = (
     "sheet_id",
     "row_id",
@@ -105,7 +109,6 @@ def price_layout(catalog: DataFrame, columns: DataFrame) -> DataFrame:
     )
     dated = (
         heads.where(F.col("PriceStartDate").isNotNull())
-        .join(chosen.withColumnRenamed("column_id", "lookup_id"), ["sheet_id", "title"])
         .groupBy("sheet_id")
         .agg(
             F.array_sort(
@@ -113,7 +116,6 @@ def price_layout(catalog: DataFrame, columns: DataFrame) -> DataFrame:
                     F.struct(
                         F.coalesce("col_index", F.lit(0)).alias("pos"),
                         "column_id",
-                        "lookup_id",
                         "PriceStartDate",
                     )
                 )
@@ -139,7 +141,7 @@ def price_rows(catalog: DataFrame, columns: DataFrame, rows: DataFrame) -> DataF
         lambda d: F.struct(
             d["column_id"].alias("column_id"),
             d["PriceStartDate"].alias("PriceStartDate"),
-            cell_at(cells, d["lookup_id"])["value"].alias("price_text"),
+            cell_at(cells, d["column_id"])["value"].alias("price_text"),
         ),
     )
     return joined.select("sheet_id", "row_id", *id_values, dated.alias("dated"))
@@ -210,7 +212,7 @@ def price_candidates(catalog: DataFrame, columns: DataFrame, rows: DataFrame) ->
     )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> "F.Column":
+def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
@@ -386,8 +388,9 @@ def price_stats(candidates: DataFrame) -> DataFrame:
     )
 
 
-def export_rows(sync_rows: DataFrame) -> DataFrame:
-    """Rows to append as JSON lines; dates as yyyy-MM-ddTHH:mm:ss and nulls written out."""
+def history_line() -> Column:
+    """A history row as a JSON object; dates as yyyy-MM-ddTHH:mm:ss, missing values and NaN as null."""
+    price = F.col("EconomicThresholdPrice")
     record = F.struct(
         "ElementCode",
         "PlantName",
@@ -395,6 +398,11 @@ def export_rows(sync_rows: DataFrame) -> DataFrame:
         "PlantCode",
         "Subplant",
         F.date_format("PriceStartDate", "yyyy-MM-dd'T'HH:mm:ss").alias("PriceStartDate"),
-        "EconomicThresholdPrice",
+        F.when(~F.isnan(price), price).alias("EconomicThresholdPrice"),
     )
-    return sync_rows.select(F.to_json(record, {"ignoreNullFields": "false"}).alias("line"))
+    return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def export_rows(sync_rows: DataFrame) -> DataFrame:
+    """Rows to append as JSON lines."""
+    return sync_rows.select(history_line().alias("line"))

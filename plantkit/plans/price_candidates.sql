@@ -22,11 +22,11 @@ WITH named AS (
     SELECT sheet_id, title, arg_max(column_id, (coalesce(col_index, 0), column_id)) AS column_id
     FROM cols GROUP BY sheet_id, title
 ), dated AS (
-    SELECT r.sheet_id, r.column_id, ch.column_id AS lookup_id,
+    SELECT r.sheet_id, r.column_id,
            TRY(make_date(
                CASE WHEN CAST(split_part(new_title, '/', 3) AS INTEGER) >= 69 THEN 1900 ELSE 2000 END + CAST(split_part(new_title, '/', 3) AS INTEGER),
                CAST(split_part(new_title, '/', 1) AS INTEGER), CAST(split_part(new_title, '/', 2) AS INTEGER))) AS d
-    FROM renamed r JOIN chosen ch ON ch.sheet_id = r.sheet_id AND ch.title = r.title
+    FROM renamed r
     WHERE regexp_full_match(new_title, '\d{1,2}/\d{1,2}/\d{2}')
 ), rows AS (
     SELECT r.sheet_id, r.row_id, r.cells FROM sheet_rows r JOIN ps USING (sheet_id)
@@ -46,7 +46,7 @@ WITH named AS (
 SELECT v.sheet_id, v.row_id, d.column_id, v.internal_name AS InternalName, v.plant_code AS GlobalPlantcode,
        CAST(trunc(CAST(regexp_replace(v.subplant_text, '^\s+|\s+$', '', 'g') AS DOUBLE)) AS INTEGER) AS Subplant,
        CAST(d.d AS TIMESTAMP) AS PriceStartDate,
-       CAST(regexp_replace(list_filter(v.cells, lambda c: c.columnId = d.lookup_id)[1].value, '^\s+|\s+$', '', 'g') AS DOUBLE) AS EconomicThresholdPrice
+       CAST(regexp_replace(list_filter(v.cells, lambda c: c.columnId = d.column_id)[1].value, '^\s+|\s+$', '', 'g') AS DOUBLE) AS EconomicThresholdPrice
 FROM rowvals v JOIN dated d USING (sheet_id)
 WHERE d.d IS NOT NULL
-  AND regexp_full_match(regexp_replace(list_filter(v.cells, lambda c: c.columnId = d.lookup_id)[1].value, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(regexp_replace(list_filter(v.cells, lambda c: c.columnId = d.column_id)[1].value, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plantkit.operators import prices as ops
 from plantkit.session import fresh_path, shared_path, use_utc
+from plantkit.sources import documents as docs
 from plantkit.sources import sheets as sheet_src
 from plantkit.sources import stage
 from plantkit.sources.tables import read_table
@@ -115,6 +116,17 @@ def updated_price_history(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(snapshot)
 
 
+def publish_price_documents(spark: SparkSession, base: str, documents: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Run the sync, append its rows to the plants' table documents and return all rows of the written documents.
+
+    ``documents``: the stored ones, by GlobalPlantcode. They are written to a new folder.
+    """
+    lines = price_sync(spark, base).select("GlobalPlantcode", ops.history_line().alias("line"))
+    path = out_dir or fresh_path(spark, "price_documents")
+    docs.append_rows(documents, lines, "GlobalPlantcode").write.mode("errorifexists").parquet(path)
+    return docs.table_rows(spark.read.parquet(path), ops.HISTORY_SCHEMA)
+
+
 def price_history_as_of(spark: SparkSession, base: str) -> DataFrame:
     """Sheet prices beside the stored price in force on their start date."""
     return ops.price_history_as_of(price_candidates(spark, base), _history(spark, base))

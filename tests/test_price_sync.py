@@ -131,3 +131,15 @@ def test_price_sync_end_to_end_counts(spark, data_dir):
     assert candidates >= new_keys >= changed
     history = prices._history(spark, base).count()
     assert prices.updated_price_history(spark, base).count() == history + synced.count()
+
+
+def test_equal_dated_titles_keep_their_own_cells(spark):
+    """Two columns with one title, and a third with the same date, each give their own price."""
+    catalog = spark.createDataFrame([(1, "Economic Thresholds - North", 0)], "sheet_id long, sheet_name string, list_pos int")
+    titles = [(10, "Plant Code", 0), (11, "Subplant", 1), (12, "1/5/25", 2), (13, "1/5/25", 3), (14, "Effective 1-5-2025", 4)]
+    columns = spark.createDataFrame([(1, c, t, None, i) for c, t, i in titles], "sheet_id long, column_id long, title string, col_type string, col_index int")
+    cells = [(10, "G1"), (11, "2"), (12, "7.5"), (14, "n/a")]
+    rows = spark.createDataFrame([(1, 5, [{"columnId": c, "value": v} for c, v in cells])], "sheet_id long, row_id long, cells array<struct<columnId: long, value: string>>")
+    got = {r["column_id"]: r["price_text"] for r in ops.unpivot_dated(catalog, columns, rows).collect()}
+    assert got == {12: "7.5", 13: None, 14: "n/a"}
+    assert [(r["column_id"], r["Subplant"], r["EconomicThresholdPrice"]) for r in ops.price_candidates(catalog, columns, rows).collect()] == [(12, 2, 7.5)]
