@@ -30,8 +30,8 @@ def key_title(field_map: DataFrame) -> DataFrame:
     return field_map.where(F.col("qb_field") == RECORD_ID_LABEL).agg(F.coalesce(title, missing).alias("key_title"))
 
 
-def sheet_keys(catalog: DataFrame, columns: DataFrame, rows: DataFrame, field_map: DataFrame) -> DataFrame:
-    """Claim ids with their rows in the tracker and archive sheets (non-empty key cell only)."""
+def keyed_rows(catalog: DataFrame, columns: DataFrame, rows: DataFrame, field_map: DataFrame) -> DataFrame:
+    """The rows of the tracker and archive sheets whose key cell is not empty, with that cell's claim id."""
     sheets = claim_sheets(catalog).where(F.col("sheet_type").isin("tracker", "archive"))
     key_cols = (
         title_columns(columns)
@@ -39,7 +39,7 @@ def sheet_keys(catalog: DataFrame, columns: DataFrame, rows: DataFrame, field_ma
         .join(sheets, "sheet_id")
         .select("sheet_id", "sheet_type", F.col("column_id").alias("key_col"))
     )
-    keyed = rows.join(F.broadcast(key_cols), "sheet_id")
+    keyed = rows.join(key_cols, "sheet_id")
     claim = cell_at(F.col("cells"), F.col("key_col"))["displayValue"]
     return keyed.where(claim.isNotNull() & (claim != "")).select(
         "sheet_type",
@@ -48,9 +48,15 @@ def sheet_keys(catalog: DataFrame, columns: DataFrame, rows: DataFrame, field_ma
         "row_number",
         "parent_id",
         "indent",
+        "cells",
     )
 
 
+def sheet_keys(catalog: DataFrame, columns: DataFrame, rows: DataFrame, field_map: DataFrame) -> DataFrame:
+    """Claim ids with their rows in the tracker and archive sheets."""
+    return keyed_rows(catalog, columns, rows, field_map).drop("cells")
+
+
 def _sheet_order() -> Column:
     """Rows by number, those without one last, then by id."""
     return F.struct(F.col("row_number").isNull(), F.col("row_number"), F.col("row_id"))
@@ -69,6 +75,17 @@ def last_claim_rows(keys: DataFrame) -> DataFrame:
     return keys.groupBy("sheet_type", "claim_id").agg(last.alias("last")).select("sheet_type", "claim_id", "last.*")
 
 
+def with_added_claims(deduped: DataFrame, added: DataFrame) -> DataFrame:
+    """The keys with claims that were added since the tracker was exported; these have no row id yet."""
+    tracked = deduped.where(F.col("sheet_type") == "tracker").select("claim_id")
+    new = added.select("claim_id").distinct().join(tracked, "claim_id", "left_anti")
+    return deduped.unionByName(
+        new.select(
+            F.lit("tracker").alias("sheet_type"), "claim_id", F.lit(None).cast("bigint").alias("row_id"), F.lit(1).cast("bigint").alias("copies")
+        )
+    )
+
+
 def exclude_archived(found: DataFrame, deduped: DataFrame) -> DataFrame:
     """Found claims that are not in the archive sheet (ids compared as text)."""
     archived = deduped.where(F.col("sheet_type") == "archive").select("claim_id")
@@ -198,59 +215,53 @@ def successful_parents(outcomes: DataFrame) -> DataFrame:
     ).select("claim_id", F.col("sheet_row_id").alias("parent_row_id"))
 
 
-def tracker_titles(catalog: DataFrame, columns: DataFrame) -> DataFrame:
-    """Distinct tracker titles with the column each resolves to."""
+def tracker_layout(catalog: DataFrame, columns: DataFrame) -> DataFrame:
+    """The tracker's columns as one row: ``sheet_type`` and ``layout``, an array of (column_id, title)."""
     tracker = claim_sheets(catalog).where(F.col("sheet_type") == "tracker")
-    return title_columns(columns).join(tracker, "sheet_id").select("sheet_id", "title", "column_id")
+    return columns.join(tracker, "sheet_id").groupBy("sheet_type").agg(
+        F.array_sort(F.collect_set(F.struct("column_id", "title"))).alias("layout")
+    )
+
+
+def _by_column(cells: DataFrame, key: str) -> DataFrame:
+    """New values per row as a map from column id to (value_text, value_num)."""
+    value = F.struct("value_text", "value_num")
+    return cells.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("column_id", value))).alias("new"))
 
 
 def apply_upsert(
-    keys: DataFrame,
-    plan: DataFrame,
-    cells: DataFrame,
-    updates: DataFrame,
-    mapped: DataFrame,
-    names: DataFrame,
-    titles: DataFrame,
+    tracked: DataFrame, layout: DataFrame, updates: DataFrame, adds: DataFrame, added_cells: DataFrame, names: DataFrame
 ) -> DataFrame:
-    """The tracker's claim rows after the sync, one row per claim row and title.
+    """The tracker's claim rows after the sync, one row per claim row and tracker column.
 
-    Updated rows take the new values of changed columns and keep the rest; added
-    claims become new rows with mapped values and their display name.
+    ``tracked``: the tracker's rows from ``keyed_rows``. Changed columns of an updated row take their
+    new value, all others keep the row's own (last) cell. ``adds`` become new rows with their
+    ``added_cells``; the claim-name cell shows the claim's name instead of the formula. New values are
+    merged into each row before its columns are laid out, so only rows are joined, not cells.
     """
-    existing = keys.where(F.col("sheet_type") == "tracker").select("claim_id", "row_id")
-    grid = existing.crossJoin(F.broadcast(titles.select("title", "column_id")))
-    current = cells.select("row_id", "column_id", "cell_text")
-    changes = updates.select("row_id", "column_id", F.col("value_text").alias("u_text"), F.col("value_num").alias("u_num"), F.lit(True).alias("changed"))
-    kept = (
-        grid.join(current, ["row_id", "column_id"], "left")
-        .join(changes, ["row_id", "column_id"], "left")
-        .select(
-            "claim_id",
-            "row_id",
-            F.lit(False).alias("is_new"),
-            "title",
-            F.when(F.col("changed"), F.col("u_text")).otherwise(F.col("cell_text")).alias("value_text"),
-            F.when(F.col("changed"), F.col("u_num")).alias("value_num"),
-        )
+    named = added_cells.join(names, "claim_id", "left").withColumn(
+        "value_text", F.when(F.col("formula").isNotNull(), F.col("claim_name")).otherwise(F.col("value_text"))
     )
-    adds = plan.where(F.col("operation") == "add").select("claim_id")
-    new_grid = adds.crossJoin(F.broadcast(titles.select("title")))
-    values = mapped.where(F.col("ss_field") != NAME_TITLE).select(
-        "claim_id", F.col("ss_field").alias("title"), "value_text", "value_num"
-    )
-    name_values = names.select(
-        "claim_id", F.lit(NAME_TITLE).alias("title"), F.col("claim_name").alias("value_text"), F.lit(None).cast("double").alias("value_num")
+    existing = tracked.join(_by_column(updates, "row_id"), "row_id", "left").select(
+        "claim_id", "row_id", F.lit(False).alias("is_new"), "sheet_type", "cells", "new"
     )
-    added = new_grid.join(values.unionByName(name_values), ["claim_id", "title"], "left").select(
+    created = adds.join(_by_column(named, "claim_id"), "claim_id", "left").select(
         "claim_id",
         F.lit(None).cast("bigint").alias("row_id"),
         F.lit(True).alias("is_new"),
-        "title",
-        "value_text",
-        "value_num",
+        F.lit("tracker").alias("sheet_type"),
+        F.lit(None).cast(tracked.schema["cells"].dataType).alias("cells"),
+        "new",
     )
-    return kept.unionByName(added)
+
+    def shown(column: Column) -> Column:
+        cell = F.try_element_at(F.filter("cells", lambda c: c["columnId"] == column["column_id"]), F.lit(-1))
+        new = F.try_element_at("new", column["column_id"])
+        text = F.when(new.isNotNull(), new["value_text"]).otherwise(F.coalesce(cell["displayValue"], cell["value"]))
+        return F.struct("claim_id", "row_id", "is_new", column["column_id"].alias("column_id"), column["title"].alias("title"),
+                        text.alias("value_text"), new["value_num"].alias("value_num"))
+
+    return existing.unionByName(created).join(layout, "sheet_type").select(F.inline(F.transform("layout", shown)))
 
 
 def claim_task_tree(keys: DataFrame, rows: DataFrame, names: DataFrame) -> DataFrame:

@@ -45,20 +45,33 @@ def _now() -> datetime:
 
 
 class ClaimSync:
-    """The stages of one claim sync over the tables in ``base``."""
+    """The stages of one claim sync over the tables in ``base``.
 
-    def __init__(self, spark: SparkSession, base: str, claim_rules: cl.ClaimRules = cl.ClaimRules()):
+    ``records`` takes the place of the stored outage records; ``added`` holds the ``claim_id`` of
+    claims that earlier syncs added and the exported tracker does not show yet.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        claim_rules: cl.ClaimRules = cl.ClaimRules(),
+        records: DataFrame | None = None,
+        added: DataFrame | None = None,
+    ):
         use_utc(spark)
         self.spark = spark
         self.base = base
         self.rules = claim_rules
+        self.given_records = records
+        self.added = added
 
     def _t(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
     @cached_property
     def records(self) -> DataFrame:
-        return self._t("outage_records")
+        return self._t("outage_records") if self.given_records is None else self.given_records
 
     @cached_property
     def record_fields(self) -> DataFrame:
@@ -125,7 +138,8 @@ class ClaimSync:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return tr.dedupe_keys(self.keys)
+        keys = tr.dedupe_keys(self.keys)
+        return keys if self.added is None else tr.with_added_claims(keys, self.added)
 
     @cached_property
     def active(self) -> DataFrame:
@@ -363,9 +377,9 @@ def add_cells(spark: SparkSession, base: str) -> DataFrame:
 def apply_claim_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The tracker's claim rows after the sync, written as a new snapshot and read back."""
     job = ClaimSync(spark, base)
-    cells = sh.sheet_cells(job.rows, job.columns)
-    titles = tr.tracker_titles(job.catalog, job.columns)
-    result = tr.apply_upsert(job.keys, job.plan, cells, job.update_cells, job.mapped, job.names, titles)
+    tracked = tr.keyed_rows(job.catalog, job.columns, job.rows, job.field_map).where(F.col("sheet_type") == "tracker")
+    layout = tr.tracker_layout(job.catalog, job.columns)
+    result = tr.apply_upsert(tracked, layout, job.update_cells, job.adds, job.add_cells, job.names)
     path = out_dir or fresh_path(spark, "tracker_snapshot")
     result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -120,3 +120,38 @@ def test_reconcile_by_claim_id(spark):
     assert out["120"] == ("success", 1120)
     stats = {r["batch_id"]: (r["size"], r["succeeded"], r["error"]) for r in tr.batch_stats(outcomes).collect()}
     assert stats == {0: (100, False, "batch rejected"), 1: (50, True, None)}
+
+
+def test_upsert_keeps_both_columns_of_one_title(spark):
+    """A tracker with two 'Notes' columns, an updated row, an untouched one and a new claim; values are made up."""
+    cell = "array<struct<columnId: long, value: string, displayValue: string>>"
+    tracked = spark.createDataFrame(
+        [
+            ("tracker", "7", 70, [(1, "7", "7"), (2, "old", None), (3, "left", "Left"), (4, "right", None), (4, "last", None)]),
+            ("tracker", "8", 80, [(1, "8", "8"), (3, None, None)]),
+        ],
+        f"sheet_type string, claim_id string, row_id long, cells {cell}",
+    )
+    sheets = [(5, "Outage Insurance Claims Tracker", 0), (6, "Outage Insurance Claims Archive", 1), (9, "Insurance Claim Task Template", 2)]
+    titles = [(1, "Claim"), (2, "Site"), (3, "Notes"), (4, "Notes"), (6, "Claim Name / Task Name")]
+    layout = tr.tracker_layout(
+        spark.createDataFrame(sheets, "sheet_id long, sheet_name string, list_pos int"),
+        spark.createDataFrame([(5, c, t) for c, t in titles] + [(9, 50, "Other")], "sheet_id long, column_id long, title string"),
+    )
+    updates = spark.createDataFrame(
+        [("7", 70, 2, "new", None), ("7", 70, 4, None, 1.5)], "claim_id string, row_id long, column_id long, value_text string, value_num double"
+    )
+    added = spark.createDataFrame(
+        [("9", 2, "East", None, None), ("9", 6, None, None, "=formula")],
+        "claim_id string, column_id long, value_text string, value_num double, formula string",
+    )
+    adds = spark.createDataFrame([("9",), ("10",)], "claim_id string")
+    names = spark.createDataFrame([("9", "East -  fire")], "claim_id string, claim_name string")
+    got = tr.apply_upsert(tracked, layout, updates, adds, added, names).collect()
+    shown = {(r["claim_id"], r["column_id"]): (r["value_text"], r["value_num"]) for r in got}
+    assert len(got) == len(shown) == 4 * 5
+    assert [shown["7", c] for c in (1, 2, 3, 4, 6)] == [("7", None), ("new", None), ("Left", None), (None, 1.5), (None, None)]
+    assert [shown["8", c][0] for c in (1, 2, 3, 4, 6)] == ["8", None, None, None, None]
+    assert [shown["9", c][0] for c in (1, 2, 3, 4, 6)] == [None, "East", None, None, "East -  fire"]
+    assert {(r["row_id"], r["is_new"]) for r in got} == {(70, False), (80, False), (None, True)}
+    assert all(shown["10", c] == (None, None) for c in (1, 2, 3, 4, 6))

@@ -51,3 +51,18 @@ def test_missing_key_pair_fails(spark):
     empty = spark.createDataFrame([], "pair_no int, qb_field string, ss_field string")
     with pytest.raises(Exception, match="field mapping"):
         tr.key_title(empty).collect()
+
+
+def test_a_failed_write_leaves_the_stage_readable(spark, scratch_dir):
+    path = f"{scratch_dir}/stage"
+    with pytest.raises(FileNotFoundError):
+        stage.read_stage(spark, path)
+    assert stage.replace_table(spark.range(3), path).count() == 3
+    breaks = spark.range(1000).selectExpr("if(id = 999, raise_error('stop'), id) id")
+    with pytest.raises(Exception, match="stop"):
+        stage.replace_table(breaks, path)
+    assert stage.read_stage(spark, path).count() == 3
+    doubled = stage.read_stage(spark, path).selectExpr("id * 2 id")
+    assert sorted(r["id"] for r in stage.replace_table(doubled, path).collect()) == [0, 2, 4]
+    empty = stage.replace_table(spark.range(0), path)
+    assert empty.count() == 0 and empty.columns == ["id"]
