@@ -10,6 +10,7 @@ sequence of a partition is split into lengths that are powers of two, which need
 
 from __future__ import annotations
 
+import json
 import os
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -31,77 +32,102 @@ SENTENCE_PENALTY, WORD_PENALTY = 4, 32
 # Long sentences may also be cut inside, once in so many tokens.
 WORD_CUT_STEP = 128
 BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 300_000
-DOCS_PER_LOOKUP = 500
-# Signs that never join the letters before them in one token.
-SIGNS = b".,;:!?*%#$&|()-_/+=~"
+# A task remembers this many words that it used last, and up to as many from before them.
+REMEMBERED_WORDS = 100_000
+# How the special tokens begin.
+SPECIAL = b"<|"
+TEXTS_AT_ONCE = 500
+# Printable Latin and Cyrillic characters, whose lower case and class are the same everywhere.
+COMMON_LETTERS = r"[!-~¡-ɏЀ-ҁҊ-ԯ]+"
 
 PACKED = "id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def _gaps(ids: list[bytes | None]) -> Iterator[int]:
-    """Where ``ids`` holds None."""
-    at = -1
-    for _ in range(ids.count(None)):
-        at = ids.index(None, at + 1)
-        yield at
+def byte_letters() -> dict[str, int]:
+    """The character that stands for each byte in the vocabulary of a byte-level tokenizer.
 
-
-def _stem(word: bytes) -> bytes:
-    """The word without the signs behind its last letter or digit."""
-    stem = word.rstrip(SIGNS)
-    return stem if stem.decode()[-1:].isalnum() else word
+    A printable byte is its Latin-1 character; the others, in order, are the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> tuple[Callable[[pa.Array], Iterator[bytes]], np.ndarray]:
-    """A function from texts to their ids as little-endian 32-bit bytes, and a mask of sentence-ending ids.
+def word_tokenizer(tokenizer_json: str) -> tuple[Callable[[bytes], bytes], np.ndarray]:
+    """A function from words to their ids as little-endian 32-bit bytes, and a mask of sentence-ending ids.
 
-    For tokenizers that lower-case, drop white space and part letters from other signs:
-    there a text's ids are those of its words, and a word's those of its letters and of the
-    signs behind them. Each part is encoded once per Python worker and remembered.
+    For tokenizers that lower-case, drop white space, split words into parts and mark the end of a
+    part in its last token. Parts of common letters are encoded by merge ranks, with a zero byte as
+    that mark; other words take the tokenizer's own, much slower way.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    import regex
+    import tiktoken
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    vocabulary = tokenizer.get_vocab()
-    ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_sentence[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
-    known: dict[bytes, bytes] = {}
-
-    merge = tokenizer.model.tokenize
-    as_bytes = [i.to_bytes(4, "little") for i in range(len(ends_sentence))]
-
-    def packed_ids(text: bytes) -> bytes:
-        # Lower-case ASCII letters pass the steps before the merges unchanged.
-        if text.isalpha():
-            return b"".join([as_bytes[token.id] for token in merge(text.decode())])
-        return np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(texts: pa.Array) -> Iterator[bytes]:
-        for k in range(0, len(texts), DOCS_PER_LOOKUP):
-            some = pc.fill_null(texts[k : k + DOCS_PER_LOOKUP], "").cast(pa.binary()).to_pylist()
-            if len(known) > CACHED_WORDS:
-                # Words met first are mostly the common ones.
-                for word in list(known)[CACHED_WORDS // 2 :]:
-                    del known[word]
-            split = [text.lower().split() for text in some]
-            found = [list(map(known.get, words)) for words in split]
-            gaps = [(words, ids, gap) for words, ids in zip(split, found) for gap in _gaps(ids)]
-            parts = {word: _stem(word) for word in {words[gap] for words, _, gap in gaps}}
-            missing = {p for word, stem in parts.items() for p in (stem, word[len(stem) :])}.difference(known)
-            known.update({part: packed_ids(part) for part in missing})
-            known.update({word: known[stem] + known[word[len(stem) :]] for word, stem in parts.items()})
-            for words, ids, gap in gaps:
-                ids[gap] = known[words[gap]]
-            for text, ids in zip(some, found):
-                # Special tokens are told apart by case and may hold signs: such texts are encoded whole.
-                yield packed_ids(text) if b"<|" in text else b"".join(ids)
+    file = json.loads(tokenizer_json)
+    special = {token["content"] for token in file["added_tokens"]}
+    vocabulary = {token: i for token, i in file["model"]["vocab"].items() if token not in special}
+    end, letters = file["model"]["end_of_word_suffix"], byte_letters()
+    ranks = {
+        bytes(map(letters.__getitem__, token.removesuffix(end))) + b"\0" * token.endswith(end): i for token, i in vocabulary.items()
+    }
+    merge = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    parts = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\n").findall
+    common = regex.compile(COMMON_LETTERS).fullmatch
+    opens_special = SPECIAL.decode()
+    line_end = ranks[b"\n\0"]
+    ends_sentence = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_sentence[[i for token, i in vocabulary.items() if token.removesuffix(end)[-1:] in (".", "!", "?")]] = True
+
+    def encode(words: list[bytes]) -> dict[bytes, bytes]:
+        texts = {word: word.decode() for word in words}
+        usual = [
+            word
+            for word, text in texts.items()
+            if (text.isascii() and text.isprintable() and " " not in text or common(text)) and opens_special not in text
+        ]
+        # All at once, one to a line: the token of the line end parts their ids again.
+        lines = "".join(texts[word] + "\n" for word in usual).lower()
+        ids = np.array(merge("\0".join([*parts(lines), ""])), "<u4")
+        ends = (4 * np.flatnonzero(ids == line_end)).tolist()
+        data = ids.tobytes()
+        found = {word: data[start:stop] for word, start, stop in zip(usual, [0, *(e + 4 for e in ends)], ends)}
+        for word in texts.keys() - found.keys():
+            found[word] = np.array(tokenizer.encode(texts[word], add_special_tokens=False).ids, "<u4").tobytes()
+        return found
 
     return encode, ends_sentence
 
 
+class TextEncoder:
+    """Encodes texts word by word and remembers the ids of the words used last."""
+
+    def __init__(self, encode_words: Callable[[list[bytes]], dict[bytes, bytes]]):
+        self.encode_words = encode_words
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids as bytes; null counts as empty."""
+        for k in range(0, len(texts), TEXTS_AT_ONCE):
+            some = pc.fill_null(texts[k : k + TEXTS_AT_ONCE], "").cast(pa.large_binary()).to_pylist()
+            # Special tokens are told apart by case and may hold signs: such texts are encoded whole.
+            split = [[text] if SPECIAL in text else text.lower().split() for text in some]
+            self._remember(set().union(*split).difference(self.recent))
+            for words in split:
+                yield b"".join(map(self.recent.__getitem__, words))
+            if len(self.recent) > REMEMBERED_WORDS:
+                self.older, self.recent = self.recent, {}
+
+    def _remember(self, words: set[bytes]) -> None:
+        again = words & self.older.keys()
+        self.recent.update((word, self.older[word]) for word in again)
+        self.recent.update(self.encode_words(list(words - again)))
+
+
 def choose_cuts(positions: np.ndarray, penalties: np.ndarray, size: int = SEQUENCE_TOKENS) -> list[int]:
     """The cheapest cuts from the first to the last position, at most ``size`` tokens apart.
 
@@ -163,7 +189,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ends_sentence = word_encoder(tokenizer_json)
+        encode_words, ends_sentence = word_tokenizer(tokenizer_json)
+        encode = TextEncoder(encode_words).encode
         end_mark = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         id_kind = None

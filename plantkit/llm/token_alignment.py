@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantkit.llm.packing import byte_letters
 from plantkit.session import fresh_path
 from plantkit.sources.tables import read_table
 
@@ -39,14 +40,8 @@ PIECE_SPACE = "▁"
 
 
 def byte_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
-    """The bytes and id of each token; ids must follow the order of the merges.
-
-    The file writes a printable byte as its Latin-1 character, and the others, in order, as the
-    characters from 256 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    as_byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    """The bytes and id of each token; ids must follow the order of the merges."""
+    as_byte = byte_letters()
     file = json.loads(tokenizer_json)
     special = {token["content"] for token in file["added_tokens"]}
     vocabulary = {t: i for t, i in file["model"]["vocab"].items() if t not in special}

@@ -99,6 +99,21 @@ def test_contamination(spark, docs, texts):
     assert decontaminate.contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_word_ids_are_those_of_the_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(packing, "TEXTS_AT_ONCE", 3)
+    source = packing.read_tokenizer()
+    odd = ["TARİHİ, İ..", "<|endoftext|>", "<|ENDOFTEXT|> x", "can't 1234,56 _a_", "ΣΊΣΥΦΟΣ Привет, ЁЖ!", "a\xa0b\x1cc\x85d x\0y", "é é e\u0301 \u0301x",
+           "…“q”—½²ª 漢字 🙂", None, "", " \n", "a" * 9000]
+    many = odd + [" ".join(words(random.Random(k), 40, "aéъ1.'")) for k in range(40)]
+    tokenizer = Tokenizer.from_str(source)
+    found = packing.TextEncoder(packing.word_tokenizer(source)[0]).encode(pa.array(many))
+    for text, ids in zip(many, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_packing_is_a_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
