@@ -68,9 +68,10 @@ def pivot_summaries(flat: DataFrame) -> DataFrame:
     """One row per (tag, Timestamp) with Average, Minimum and Maximum.
 
     Across replies the latest request (then greatest reply id) wins per type; a
-    type repeated for one timestamp within one reply fails the run.
+    type repeated for one timestamp within one reply fails the run. Both groupings use one
+    shuffle, by tag and time.
     """
-    per_reply = flat.groupBy("tag", "Timestamp", "type", "response_id").agg(
+    per_reply = flat.repartition("tag", "Timestamp").groupBy("tag", "Timestamp", "type", "response_id").agg(
         F.count(F.lit(1)).alias("n"), F.first("value").alias("value"), F.max("requested_at").alias("requested_at")
     )
     checked = per_reply.withColumn(
