@@ -131,27 +131,31 @@ def sheet_to_wide(rows: DataFrame, columns: DataFrame, sheet_ids: DataFrame | No
 
     Cells naming a column id absent from the catalog land in ``Column_<id>``. A
     title that repeats within a sheet takes the cell of its greatest-index column.
+    The result's columns are planned from the catalog, so the rows are not shuffled;
+    only their distinct unknown column ids are looked for first.
     """
     if sheet_ids is not None:
         rows = rows.join(sheet_ids.select("sheet_id"), "sheet_id", "left_semi")
-    chosen = title_columns(columns).withColumnRenamed("column_id", "chosen_id")
-    cells = rows.select("sheet_id", "row_id", F.explode("cells").alias("cell")).select(
-        "sheet_id", "row_id", F.col("cell.columnId").alias("column_id"), F.col("cell.value").alias("value")
+        columns = columns.join(sheet_ids.select("sheet_id"), "sheet_id", "left_semi")
+    by_title = title_columns(columns).groupBy("sheet_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("title", "column_id"))).alias("_by_title")
     )
-    titled = (
-        cells.join(columns.select("sheet_id", "column_id", "title"), ["sheet_id", "column_id"], "left")
-        .join(chosen, ["sheet_id", "title"], "left")
-        .where(F.col("title").isNull() | (F.col("chosen_id") == F.col("column_id")))
-        .select(
-            "sheet_id",
-            F.col("row_id").alias("_row_id"),
-            F.coalesce("title", F.concat(F.lit("Column_"), F.col("column_id").cast("string"))).alias("title"),
-            "value",
-        )
+    known = columns.groupBy("sheet_id").agg(F.collect_set("column_id").alias("_known"))
+    laid_out = rows.join(known.join(by_title, "sheet_id"), "sheet_id", "left").withColumn(
+        "_known", F.coalesce("_known", F.array().cast("array<bigint>"))
+    )
+    ids = F.transform("cells", lambda cell: cell["columnId"])
+    unknown = laid_out.select(F.explode(F.array_except(ids, "_known")).alias("id")).where("id is not null").distinct()
+    titles = columns.join(rows.select("sheet_id").distinct(), "sheet_id", "left_semi").select("title").distinct()
+    cells = F.col("cells")
+    wide = {r["title"]: cell_at(cells, F.try_element_at("_by_title", F.lit(r["title"])))["value"] for r in titles.collect()}
+    for r in unknown.collect():
+        value = F.when(~F.array_contains("_known", r["id"]), cell_at(cells, F.lit(r["id"]))["value"])
+        name = f"Column_{r['id']}"
+        wide[name] = F.coalesce(wide[name], value) if name in wide else value
+    return laid_out.select(
+        "sheet_id", F.col("row_id").alias("_row_id"), *(wide[name].alias(name) for name in sorted(wide))
     )
-    wide = titled.groupBy("sheet_id", "_row_id").pivot("title").agg(F.first("value"))
-    every_row = rows.select("sheet_id", F.col("row_id").alias("_row_id"))
-    return every_row.join(wide, ["sheet_id", "_row_id"], "left")
 
 
 def template_outline(rows: DataFrame, catalog: DataFrame) -> DataFrame:
