@@ -37,31 +37,28 @@ def valid_samples(readings: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed_samples(readings: DataFrame, start: datetime, end: datetime, every_us: int) -> DataFrame:
-    """The samples that count, with their bucket ``kb`` and the next sample's time inside it.
-
-    The last usable sample before ``start`` is kept in the first bucket. It comes from a read of
-    its own with a filter of its own, so no sample is read twice.
-    """
-    start_us = epoch_micros(start)
-    samples = valid_samples(readings)
-    start_lit, end_lit = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+def last_samples(readings: DataFrame, before: datetime) -> DataFrame:
+    """Each tag's last sample before a moment."""
     order = F.struct("ts", "received_at", "reading_id")
-    carried = (
-        samples.where(F.col("ts") < start_lit)
+    return (
+        valid_samples(readings)
+        .where(F.col("ts") < F.lit(before).cast("timestamp"))
         .groupBy("tag")
         .agg(F.max_by(F.struct("ts", "value", "received_at", "reading_id"), order).alias("s"))
         .select("tag", "s.*")
     )
+
+
+def _between(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    ts = F.col("ts")
+    return valid_samples(readings).where((ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp")))
+
+
+def _in_buckets(samples: DataFrame, from_us: Column, every_us: int) -> DataFrame:
+    """The samples that count, with their bucket ``kb`` and the next sample's time inside it."""
     t_us = F.unix_micros("ts")
-    keyed = samples.where((F.col("ts") >= start_lit) & (F.col("ts") < end_lit)).unionByName(carried).select(
-        "tag",
-        t_us.alias("t_us"),
-        "value",
-        "received_at",
-        "reading_id",
-        F.floor((F.greatest(t_us, F.lit(start_us)) - start_us) / every_us).cast("bigint").alias("kb"),
-    )
+    kb = F.floor((F.greatest(t_us, from_us) - from_us) / every_us).cast("bigint")
+    keyed = samples.select("tag", t_us.alias("t_us"), "value", "received_at", "reading_id", kb.alias("kb"))
     in_bucket = Window.partitionBy("tag", "kb").orderBy("t_us", "received_at", "reading_id")
     # The last row of each timestamp wins; its successor is the next distinct timestamp.
     ordered = keyed.withColumn("next_us", F.lead("t_us").over(in_bucket))
@@ -70,50 +67,53 @@ def _bucketed_samples(readings: DataFrame, start: datetime, end: datetime, every
     )
 
 
-def time_weighted_summary(
-    readings: DataFrame, start: datetime, end: datetime, every_minutes: int = 10
-) -> DataFrame:
-    """Per tag and bucket: time-weighted average, minimum and maximum.
+def bucket_sums(samples: DataFrame, start: datetime, every_minutes: int) -> DataFrame:
+    """One row per tag and bucket with samples, from the samples inside the bucket alone.
 
-    Among samples sharing tag and timestamp the latest ``received_at``, then the
-    greatest ``reading_id``, wins (so repeated rows count once). ``start`` and
-    ``end`` are UTC instants (timezone-aware datetimes).
-
-    Samples are summed up inside their bucket first. What holds across bucket edges is then added
-    from the neighbours in the table of buckets, which also fills the buckets without samples.
+    ``samples`` are valid ones from ``start`` on, where bucket ``kb`` 0 opens. So a bucket's row
+    stays right however its neighbours change, and can be stored.
     """
-    start_us, end_us, every_us = epoch_micros(start), epoch_micros(end), every_minutes * MICROS_PER_MINUTE
-    width = F.col("next_us") - F.greatest("t_us", F.lit(start_us))
-    held = F.when(width > 0, F.col("value"))
-    buckets = (
-        _bucketed_samples(readings, start, end, every_us)
+    width = F.col("next_us") - F.col("t_us")
+    return (
+        _in_buckets(samples, F.lit(epoch_micros(start)), every_minutes * MICROS_PER_MINUTE)
         .groupBy("tag", "kb")
         .agg(
             F.min("t_us").alias("first_us"),
             F.max("t_us").alias("last_us"),
             F.max_by("value", "t_us").alias("last"),
-            F.sum(held * width).alias("vw"),
-            F.sum(F.when(width > 0, width)).alias("w"),
-            F.min(held).alias("lo"),
-            F.max(held).alias("hi"),
+            F.sum(F.col("value") * width).alias("vw"),
+            F.sum(width).alias("w"),
+            F.min("value").alias("lo"),
+            F.max("value").alias("hi"),
         )
     )
+
+
+def fill_buckets(sums: DataFrame, carried: DataFrame, start: datetime, end: datetime, every_minutes: int) -> DataFrame:
+    """Summaries of all buckets in [start, end), from ``bucket_sums`` counted from the same start.
+
+    ``carried`` has the ``value`` that each ``tag`` holds at the start. What holds across bucket
+    edges is added from the neighbours, which also fills the buckets without samples.
+    """
+    start_us, end_us, every_us = epoch_micros(start), epoch_micros(end), every_minutes * MICROS_PER_MINUTE
     by_tag = Window.partitionBy("tag").orderBy("kb")
     opens = F.lit(start_us) + F.col("kb") * every_us
     final_k = (end_us - 1 - start_us) // every_us
-    linked = buckets.select(
+    held = carried.select("tag", F.lit(-1).cast("bigint").alias("kb"), F.col("value").alias("last"))
+    linked = sums.unionByName(held, allowMissingColumns=True).select(
         "*",
         F.lag("last").over(by_tag).alias("before"),
+        F.greatest("kb", F.lit(0)).alias("from_k"),
         (F.coalesce(F.lead("kb").over(by_tag) - 1, F.lit(final_k))).alias("until_k"),
         (F.col("first_us") - opens).alias("head"),
-        (F.least(opens + every_us, F.lit(end_us)) - F.greatest("last_us", F.lit(start_us))).alias("tail"),
+        (F.least(opens + every_us, F.lit(end_us)) - F.col("last_us")).alias("tail"),
     ).withColumn("before", F.when(F.col("head") > 0, F.col("before")))
     own = F.col("k") == F.col("kb")
     head = F.when(F.col("before").isNotNull(), F.col("head")).otherwise(0)
     vw = F.coalesce("vw", F.lit(0.0)) + F.col("last") * F.col("tail") + F.coalesce(F.col("before") * head, F.lit(0.0))
     mean = vw / (F.coalesce("w", F.lit(0)) + F.col("tail") + head)
-    low, high = F.least("lo", "last", "before"), F.greatest("hi", "last", "before")
-    return linked.select("*", F.explode(F.sequence("kb", "until_k")).alias("k")).select(
+    low, high = F.least("lo", "before"), F.greatest("hi", "before")
+    return linked.where("from_k <= until_k").select("*", F.explode(F.sequence("from_k", "until_k")).alias("k")).select(
         "tag",
         F.timestamp_micros(F.lit(start_us) + F.col("k") * every_us).alias("bucket_start"),
         F.when(own, F.least(F.greatest(mean, low), high)).otherwise(F.col("last")).alias("average"),
@@ -122,10 +122,28 @@ def time_weighted_summary(
     )
 
 
+def time_weighted_summary(
+    readings: DataFrame, start: datetime, end: datetime, every_minutes: int = 10, carried: DataFrame | None = None
+) -> DataFrame:
+    """Per tag and bucket: time-weighted average, minimum and maximum.
+
+    Among samples sharing tag and timestamp the latest ``received_at``, then the
+    greatest ``reading_id``, wins (so repeated rows count once). ``start`` and
+    ``end`` are UTC instants (timezone-aware datetimes).
+
+    ``carried`` gives the ``value`` that each ``tag`` holds at the start, for callers that store it;
+    without it, all readings before the start are read for these values.
+    """
+    sums = bucket_sums(_between(readings, start, end), start, every_minutes)
+    return fill_buckets(sums, last_samples(readings, start) if carried is None else carried, start, end, every_minutes)
+
+
 def held_values(readings: DataFrame, start: datetime, end: datetime, every_minutes: int) -> DataFrame:
     """Every value with the times [a, b) that it holds, split at bucket edges into buckets ``k``."""
     start_us, end_us, every_us = epoch_micros(start), epoch_micros(end), every_minutes * MICROS_PER_MINUTE
-    samples = _bucketed_samples(readings, start, end, every_us)
+    # A value carried in from before the start counts in the first bucket.
+    inside = _between(readings, start, end).unionByName(last_samples(readings, start))
+    samples = _in_buckets(inside, F.lit(start_us), every_us)
     following = samples.groupBy("tag", "kb").agg(F.min("t_us").alias("first_us")).select(
         "tag", "kb", F.lead("first_us").over(Window.partitionBy("tag").orderBy("kb")).alias("next_first_us")
     )

@@ -59,13 +59,8 @@ def extraction_grid(spark: SparkSession, base: str, months: list[tuple[int, int]
     return ts.extraction_grid(resolve_tags(spark, base), months, chunk)
 
 
-def rollup(readings: DataFrame, catalog: DataFrame, start: datetime, end: datetime, every_minutes: int) -> DataFrame:
-    """Summaries of the resolved tags in the monthly table's shape.
-
-    Tags missing from the point catalog are removed before the heavy work.
-    """
-    wanted = readings.join(catalog.select("tag"), "tag", "left_semi")
-    summary = ts.time_weighted_summary(wanted, start, end, every_minutes)
+def monthly_rows(summary: DataFrame) -> DataFrame:
+    """Time-weighted summaries in the monthly table's shape."""
     out = summary.select(
         "tag",
         F.col("bucket_start").alias("Timestamp"),
@@ -76,6 +71,19 @@ def rollup(readings: DataFrame, catalog: DataFrame, start: datetime, end: dateti
     return ts.with_year_month(out)
 
 
+def rollup(
+    readings: DataFrame, catalog: DataFrame, start: datetime, end: datetime, every_minutes: int, carried: DataFrame | None = None
+) -> DataFrame:
+    """Summaries of the resolved tags in the monthly table's shape.
+
+    Tags missing from the point catalog are removed before the heavy work.
+    """
+    tags = catalog.select("tag")
+    wanted = readings.join(tags, "tag", "left_semi")
+    held = carried.join(tags, "tag", "left_semi") if carried is not None else None
+    return monthly_rows(ts.time_weighted_summary(wanted, start, end, every_minutes, held))
+
+
 def telemetry_rollup(
     spark: SparkSession, base: str, start: datetime = ROLLUP_START, end: datetime = ROLLUP_END, every_minutes: int = BUCKET_MINUTES
 ) -> DataFrame:
@@ -92,11 +100,16 @@ def run_telemetry_rollup(
     start: datetime = ROLLUP_START,
     end: datetime = ROLLUP_END,
     every_minutes: int = BUCKET_MINUTES,
+    carried: DataFrame | None = None,
 ) -> dict[str, int]:
-    """Write the rollup by year and month, replacing only months with data; report tag counts."""
+    """Write the rollup by year and month, replacing only months with data; report tag counts.
+
+    ``carried``: the value of each tag at the start, such as ``carried_values`` of the readings
+    stream gives; with it the rollup doesn't read the samples before the start.
+    """
     readings = _readings(spark, base)
     catalog = read_table(spark, base, "point_catalog")
-    stage.write_monthly(rollup(readings, catalog, start, end, every_minutes), out_dir)
+    stage.write_monthly(rollup(readings, catalog, start, end, every_minutes, carried), out_dir)
     coverage = ts.tag_coverage(readings, catalog).agg(
         F.count(F.lit(1)).alias("requested"), F.count_if("resolved").alias("resolved")
     ).first()
