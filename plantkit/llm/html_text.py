@@ -6,7 +6,8 @@ stays, what some lack becomes optional, what recurs becomes repeated. The result
 union-free regular expression, the host's wrapper. Each page is matched against it: text that
 many pages have in the same slot belongs to the template, and the article is the smallest
 element that holds the rest, apart from menus, adverts and the like. It is chosen for each
-layout, as the pages of a host can differ in it.
+layout, as the pages of a host can differ in it. Headings and paragraphs inside the article stay
+even where other pages have them too.
 """
 
 from __future__ import annotations
@@ -68,17 +69,46 @@ _TOKENS = re.compile(
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
+# Classes such as no-header or with-sidebar tell what is in an element, not what it is.
+_HOLDS = re.compile(r"(?<!\S)(?:has|hide|no|show|with|without)[-_]\S*")
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 Block = tuple[tuple[str, ...], str]
 
 
 def _label(tag: str, attributes: str) -> str:
+    """The tag, after a minus sign if it stands beside the article, or ``~`` if just a class or a form says so."""
     if tag in NEVER_ASIDE:
         return tag
+    if tag in ASIDE_TAGS and tag != "form":
+        return "-" + tag
     words = " ".join(filter(None, (x for found in _MARKS.findall(attributes) for x in found))).lower() if attributes else ""
-    beside = tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
-    return ("-" if beside else "") + tag
+    beside = tag == "form" or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", _HOLDS.sub(" ", words)))
+    return ("~" if beside else "") + tag
+
+
+def _around_article(labels: list[str], blocks: list[tuple[tuple[int, ...], str]]) -> tuple[int, ...]:
+    """The elements marked ``~`` that in fact hold the article.
+
+    These hold more text than all unmarked elements, and the page's main heading or, if that is
+    not in sight, an element named as article.
+    """
+    sizes: Counter[tuple[int, ...]] = Counter()
+    headed, named = set(), set()
+    for around, text in blocks:
+        tags = [labels[k] for k in around]
+        if any(x[0] == "-" for x in tags):
+            continue
+        marked = tuple(k for k, x in zip(around, tags) if x[0] == "~")
+        sizes[marked] += len(text)
+        if "h1" in tags:
+            headed.add(marked)
+        if not CONTAINERS.isdisjoint(tags):
+            named.add(marked)
+    if () in named:
+        return ()
+    found = [x for x in (headed if () in headed else headed | named) if sizes[x] > sizes[()]]
+    return max(found, key=lambda x: (sizes[x], x), default=())
 
 
 def read_blocks(page: str) -> tuple[list[Block], list[str]]:
@@ -86,9 +116,11 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
 
     Elements that hold no part of the article start with a minus sign.
     """
-    blocks: list[Block] = []
-    stream: list[str] = []
-    around: list[str] = []
+    blocks: list[tuple[tuple[int, ...], str]] = []
+    stream: list[str | int] = []
+    # Elements go by their number in ``labels`` until it is known which of them hold the article.
+    labels: list[str] = []
+    around: list[int] = []
     held: list[str] = []
 
     def close() -> None:
@@ -111,20 +143,23 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
             # An inline element can stand beside the article too, such as a select box.
             if tag in ASIDE_TAGS:
                 close()
+                names = [labels[k] for k in around]
                 if not token[2]:
-                    around.append("-" + tag)
-                elif "-" + tag in around:
-                    del around[len(around) - 1 - around[::-1].index("-" + tag) :]
+                    around.append(len(labels))
+                    labels.append("-" + tag)
+                elif "-" + tag in names:
+                    del around[len(names) - 1 - names[::-1].index("-" + tag) :]
             continue
         close()
-        if around and around[-1].lstrip("-") == "p":
+        if around and labels[around[-1]].lstrip("-~") == "p":
             around.pop()
         if not token[2]:
             if tag != "hr":
-                around.append(_label(tag, token[4]))
-                stream.append(around[-1])
+                around.append(len(labels))
+                stream.append(len(labels))
+                labels.append(_label(tag, token[4]))
             continue
-        names = [x.lstrip("-") for x in around]
+        names = [labels[k].lstrip("-~") for k in around]
         if tag in names:
             del around[len(names) - 1 - names[::-1].index(tag) :]
         if tag != "p":
@@ -132,7 +167,10 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
     if at < len(page):
         held.append(page[at:])
     close()
-    return blocks, stream
+    for k in _around_article(labels, blocks) if any(x[0] == "~" for x in labels) else ():
+        labels[k] = labels[k][1:]
+    labels = [x.replace("~", "-") for x in labels]
+    return [(tuple(labels[k] for k in x), text) for x, text in blocks], [x if isinstance(x, str) else labels[x] for x in stream]
 
 
 def fold(stream: list[str]) -> tuple[list[str], list[tuple[int, int]]]:
@@ -340,7 +378,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     Null and empty pages have empty text; pages without a host share one wrapper; a page with
     hardly any text of its own is a copy of others and keeps what it shares with them; repeated
-    rows are read alike; other columns are ignored.
+    rows are read alike; other columns are ignored. Headings and paragraphs that pages share stay in
+    an element named as article, and elsewhere between texts of the page's own.
     """
     read = pages.select(
         F.col(id_col).alias("id"),
@@ -365,14 +404,20 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     kind = pages.schema[id_col].dataType.simpleString()
     blocks = "array<struct<slot:long,mark:long,path:string,text:string>>"
     inside = "filter(blocks, x -> article = '' or x.path = article or startswith(x.path, article || '>'))"
-    own = "filter(inside, x -> not array_contains(template, struct(x.slot, x.mark)))"
+    shared = "transform(inside, x -> coalesce(array_contains(template, struct(x.slot, x.mark)), false))"
+    own = "filter(inside, (x, k) -> not shared[k])"
+    prose = f"substring_index(x.path, '>', -1) in {tuple(sorted(PROSE))}"
+    named = f"substring_index(article, '>', -1) in {tuple(sorted(CONTAINERS))}"
+    between = "k >= array_position(shared, false) and k < size(shared) - array_position(reverse(shared), false)"
+    article = f"filter(inside, (x, k) -> not shared[k] or {prose} and ({named} or {between}))"
     size = "aggregate({0}, 0L, (n, x) -> n + char_length(x.text))"
     return (
         read.mapInArrow(split, f"id {kind}, url string, host string, key long, blocks {blocks}")
         .join(articles, ["host", "key"], "left")
         .withColumn("inside", F.expr(inside))
+        .withColumn("shared", F.expr(shared))
         .withColumn("own", F.expr(own))
-        .withColumn("kept", F.expr(f"if({size.format('own')} * {COPIED} < {size.format('inside')}, inside, own)"))
+        .withColumn("kept", F.expr(f"if({size.format('own')} * {COPIED} < {size.format('inside')}, inside, {article})"))
         .select(
             F.col("id").alias(id_col),
             F.col("url").alias(url_col),

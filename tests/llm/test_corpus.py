@@ -249,6 +249,33 @@ def test_template_text_is_dropped(spark):
     assert page_texts(spark, ["<body><p>Same</p></body>"] * 3) == ["Same"] * 3
 
 
+def test_layout_classes_keep_the_article():
+    comments = "<div class='comments'><article><p>A reader's long comment, longer than the text</p></article></div>"
+    pages = {
+        f"<div class='layout with-sidebar'><article><p>Text</p></article>{comments}</div>": ["Text"],
+        "<div class='no-header'><p>Text</p><div class='header'>Site</div></div>": ["Text"],
+        "<div class='sidebar-page'><div class='header-fixed'><h1>T</h1><p>Text</p></div><div class='sidebar'>Links</div></div>": ["T", "Text"],
+        "<form id='page'><div class='ad'>Buy</div><article><p>Text</p></article></form><footer>End</footer>": ["Text"],
+        f"<h1>T</h1><p>Text</p>{comments}": ["T", "Text"],
+        "<div class='header'><h1>Site</h1></div><div><p>The text</p></div>": ["The text"],
+    }
+    for page, expected in pages.items():
+        assert [text for _, _, text in html_text.read_layout(page)[1]] == expected
+
+
+def test_shared_headings_and_sentences_stay_in_the_article(spark):
+    own = [" ".join(words(random.Random(k), 30)) for k in range(12)]
+    recipe = "<h2>Ingredients</h2><p>{}</p><h2>Method</h2><p>{}</p>"
+    texts = [f"Ingredients\n\n{a}\n\nMethod\n\n{b}" for a, b in zip(own[::2], own[1::2])]
+    page = f"<body><div>Top links</div><article>{recipe}<div>Print this</div></article><p>Imprint</p></body>"
+    assert page_texts(spark, [page.format(a, b) for a, b in zip(own[::2], own[1::2])]) == texts
+    # Without an element named as article, what stands before and after the page's own text goes.
+    page = f"<body><div><p>Top story</p>{recipe.replace('<h2>Ingredients</h2>', '')}<p>Imprint</p></div></body>"
+    assert page_texts(spark, [page.format(a, b) for a, b in zip(own[::2], own[1::2])]) == [x.split("\n\n", 1)[1] for x in texts]
+    news = "<article><p>{}</p><p>The minister said no.</p></article>"
+    assert page_texts(spark, [news.format(x) for x in own[:2]]) == [f"{x}\n\nThe minister said no." for x in own[:2]]
+
+
 def test_article_of_each_layout(spark):
     own = [" ".join(words(random.Random(k), 40)) for k in range(6)]
     pages = [f"<body><div><p>{x}</p></div></body>" for x in own[:4]]
