@@ -41,10 +41,10 @@ def record_values(records: DataFrame, record_fields: DataFrame, labels_by_alias:
     return rec.with_label_values(rec.current_records(records), record_fields, labels_by_alias)
 
 
-def eligible_claims(records: DataFrame, record_fields: DataFrame, claim_rules: ClaimRules = ClaimRules()) -> DataFrame:
-    """Records whose current state qualifies as an insurance claim."""
-    cur = record_values(
-        records, record_fields, {"v_tech": rules.TECHNOLOGY, "v_cost": rules.COST, "v_downtime": rules.DOWNTIME}
+def judge_fetches(fetches: DataFrame, record_fields: DataFrame, claim_rules: ClaimRules = ClaimRules()) -> DataFrame:
+    """Each fetch of an outage record with ``qualifies``: whether it is an insurance claim by its own fields."""
+    cur = rec.with_label_values(
+        fetches, record_fields, {"v_tech": rules.TECHNOLOGY, "v_cost": rules.COST, "v_downtime": rules.DOWNTIME}
     )
     flag = as_text(rec.field_value(F.col("_fields"), F.lit(rec.CLAIM_FLAG_FIELD)))
     start_ms = as_number(rec.field_value(F.col("_fields"), F.lit(rec.START_FIELD)))
@@ -54,6 +54,7 @@ def eligible_claims(records: DataFrame, record_fields: DataFrame, claim_rules: C
     hours = as_number(F.col("v_downtime")) / rules.MS_PER_HOUR
     shaped = cur.select(
         "record_id",
+        "fetched_at",
         flag.alias("_flag"),
         start_ms.alias("_start_ms"),
         tech.alias("technology"),
@@ -69,7 +70,12 @@ def eligible_claims(records: DataFrame, record_fields: DataFrame, claim_rules: C
             | (F.col("technology").isin("Solar", "BESS") & (F.col("cost") > claim_rules.solar_bess_min_cost))
         )
     )
-    return shaped.where(F.coalesce(qualifies, F.lit(False))).select(
+    return shaped.withColumn("qualifies", F.coalesce(qualifies, F.lit(False)))
+
+
+def eligible_claims(records: DataFrame, record_fields: DataFrame, claim_rules: ClaimRules = ClaimRules()) -> DataFrame:
+    """Records whose current state qualifies as an insurance claim."""
+    return judge_fetches(rec.current_records(records), record_fields, claim_rules).where("qualifies").select(
         "record_id",
         F.col("record_id").cast("string").alias("claim_id"),
         "technology",

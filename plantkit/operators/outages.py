@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from plantkit.functions.fields import PLANT_NAME
-from plantkit.functions.values import as_number
+from plantkit.functions.fields import MULTIPLE_UNITS, PLANT_NAME, UNIT_NUMBER, fill_missing
+from plantkit.functions.values import as_number, as_text
 from plantkit.operators.claims import END_DATE, START_DATE, record_values
 from plantkit.operators.timeseries import epoch_micros, held_values
 from plantkit.sources.records import written_values
 
 DAY_MINUTES = 24 * 60
 DAY_MICROS = DAY_MINUTES * 60_000_000
+HOUR_MICROS = 60 * 60_000_000
 
 
 def change_history(records: DataFrame, record_fields: DataFrame) -> DataFrame:
@@ -133,3 +134,87 @@ def outage_telemetry(
         "minimum",
         "maximum",
     )
+
+
+def outage_energy(
+    spans: DataFrame, history: DataFrame, catalog: DataFrame, readings: DataFrame, start: datetime, end: datetime, days_before: int = 7
+) -> DataFrame:
+    """Energy by the plant's power sensors during each outage, and by their average of the days before.
+
+    Sensors in kW with an average in both periods count; an outage without any, or without days
+    before it since ``start``, gives no row.
+    """
+    earlier = spans.select(
+        "record_id",
+        "plant_name",
+        F.greatest(F.col("from_us") - days_before * DAY_MICROS, F.lit(epoch_micros(start))).alias("from_us"),
+        F.col("from_us").alias("to_us"),
+    ).where("from_us < to_us")
+    averages = outage_telemetry(spans.unionByName(earlier), history, catalog.where(F.col("uom") == "kW"), readings, start, end)
+    # A tag with both periods has two rows, the earlier one first.
+    both = (
+        averages.groupBy("record_id", "tag")
+        .agg(
+            F.count(F.lit(1)).alias("periods"),
+            F.max("outage_start").alias("outage_start"),
+            F.max("outage_end").alias("outage_end"),
+            F.min_by("average", "outage_start").alias("before"),
+            F.max_by("average", "outage_start").alias("during"),
+        )
+        .where("periods = 2")
+    )
+    hours = (F.unix_micros("outage_end") - F.unix_micros("outage_start")) / HOUR_MICROS
+    return (
+        both.groupBy("record_id", "outage_start", "outage_end")
+        .agg(F.count(F.lit(1)).alias("tags"), F.sum("before").alias("before"), F.sum("during").alias("during"))
+        .withColumn("hours", hours)
+        .select(
+            "record_id",
+            "outage_start",
+            "outage_end",
+            "tags",
+            "hours",
+            (F.col("before") * F.col("hours") / 1000).alias("earlier_mwh"),
+            (F.col("during") * F.col("hours") / 1000).alias("outage_mwh"),
+        )
+    )
+
+
+def unit_downtime(records: DataFrame, record_fields: DataFrame) -> DataFrame:
+    """Hours per unit and UTC month in which at least one of its outages ran, up to the last fetch.
+
+    Outages that begin at the same time, or before the month, are merged before they are shuffled.
+    """
+    wanted = {"plant": PLANT_NAME, "unit": UNIT_NUMBER, "began": START_DATE, "ended": END_DATE}
+    began, ended = (F.floor(as_number(F.col(c)) * 1000).cast("bigint") for c in ("began", "ended"))
+    fetched = records.agg(F.unix_micros(F.max("fetched_at")).alias("now_us"))
+    spans = (
+        record_values(records, record_fields, wanted)
+        .crossJoin(F.broadcast(fetched))
+        .select(
+            fill_missing(as_text(F.col("plant"))).alias("plant_name"),
+            fill_missing(as_text(F.col("unit")), MULTIPLE_UNITS).alias("unit_number"),
+            began.alias("from_us"),
+            F.least(F.coalesce(ended, "now_us"), "now_us").alias("to_us"),
+        )
+        .where("from_us < to_us")
+    )
+    month_of = {us: F.date_trunc("month", F.timestamp_micros(us)) for us in ("from_us", "last_us")}
+    months = F.sequence(month_of["from_us"], month_of["last_us"], F.expr("INTERVAL 1 MONTH"))
+    opens, closes = F.unix_micros("opens"), F.unix_micros(F.col("opens") + F.expr("INTERVAL 1 MONTH"))
+    unit_month = ("plant_name", "unit_number", "opens")
+    pieces = (
+        spans.withColumn("last_us", F.col("to_us") - 1)
+        .select("*", F.explode(months).alias("opens"))
+        .select(*unit_month, F.greatest("from_us", opens).alias("from_us"), F.least("to_us", closes).alias("to_us"))
+        .groupBy(*unit_month, "from_us")
+        .agg(F.max("to_us").alias("to_us"), F.count(F.lit(1)).alias("outages"))
+    )
+    before = Window.partitionBy(*unit_month).orderBy("from_us").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("to_us").over(before), "from_us")
+    return (
+        pieces.withColumn("new_us", F.greatest(F.lit(0), F.col("to_us") - F.greatest(covered, "from_us")))
+        .groupBy(*unit_month)
+        .agg(F.sum("outages").alias("outages"), (F.sum("new_us") / HOUR_MICROS).alias("down_hours"))
+        .select("plant_name", "unit_number", F.year("opens").alias("year"), F.month("opens").alias("month"), "outages", "down_hours")
+    )

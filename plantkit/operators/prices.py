@@ -406,3 +406,27 @@ def history_line() -> Column:
 def export_rows(sync_rows: DataFrame) -> DataFrame:
     """Rows to append as JSON lines."""
     return sync_rows.select(history_line().alias("line"))
+
+
+def price_schedule(history: DataFrame) -> DataFrame:
+    """The periods in which each plant and subplant had one price; the last has no end.
+
+    Rows without a plant, subplant, date or price are ignored; of several prices on a date the
+    greatest counts; equal prices in a row form one period.
+    """
+    series, price = ("GlobalPlantcode", "Subplant"), F.col("EconomicThresholdPrice")
+    in_time = Window.partitionBy(*series).orderBy("PriceStartDate")
+    return (
+        history.dropna(subset=[*series, "PriceStartDate", "EconomicThresholdPrice"])
+        .where(~F.isnan(price))
+        .groupBy(*series, "PriceStartDate")
+        .agg(F.max(price).alias("EconomicThresholdPrice"))
+        .withColumn("before", F.lag(price).over(in_time))
+        .where(F.col("before").isNull() | (F.col("before") != price))
+        .select(
+            *series,
+            F.col("PriceStartDate").alias("valid_from"),
+            F.lead("PriceStartDate").over(in_time).alias("valid_to"),
+            "EconomicThresholdPrice",
+        )
+    )

@@ -236,3 +236,62 @@ def summary_coverage(resolved: DataFrame, months: list[tuple[int, int]], respons
             F.when(n == 24 * 6, "complete").when(n > 0, "partial").when(F.col("requests") > 0, "failed").otherwise("missing"),
         )
     )
+
+
+def sensor_gaps(readings: DataFrame, longest_minutes: int = 60) -> DataFrame:
+    """Samples after which their tag stayed silent for longer than ``longest_minutes``.
+
+    After a tag's last sample the silence lasts until the latest sample of all tags, with a null
+    ``gap_end``. ``bad_readings`` counts the readings without a usable value meanwhile.
+
+    A tag is split by day. What a silence needs from later days, their first sample and the bad
+    readings before it, comes from one row per tag and day.
+    """
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    moments = (
+        readings.where(F.col("ts").isNotNull())
+        .groupBy("tag", "ts")
+        .agg(
+            F.max_by("value", F.when(usable, F.struct("received_at", "reading_id"))).alias("value"),
+            F.count_distinct(F.when(~usable, F.col("reading_id"))).alias("bad"),
+        )
+        .withColumn("day", F.to_date("ts"))
+    )
+    in_day = Window.partitionBy("tag", "day").orderBy("ts")
+    sampled = F.col("value").isNotNull()
+    # Each sample with the bad readings up to the next one; those before a day's first have no sample.
+    spells = (
+        moments.withColumn("since", F.last(F.when(sampled, F.col("ts")), ignorenulls=True).over(in_day))
+        .groupBy("tag", "day", "since")
+        .agg(F.max("value").alias("value"), F.sum(F.when(sampled, 0).otherwise(F.col("bad"))).alias("bad"))
+    )
+    by_tag = Window.partitionBy("tag")
+    past = by_tag.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    later = by_tag.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        spells.groupBy("tag", "day")
+        .agg(F.min("since").alias("first"), F.sum(F.when(F.col("since").isNull(), F.col("bad")).otherwise(0)).alias("early"))
+        .select("tag", "day", "first", F.sum("early").over(past).alias("passed"), F.sum("early").over(by_tag).alias("all"))
+        .withColumn("next", F.last(F.when(F.col("first").isNotNull(), F.struct("first", "passed")), ignorenulls=True).over(later))
+        .select("tag", "day", F.col("next.first").alias("next_day_ts"), (F.coalesce("next.passed", "all") - F.col("passed")).alias("more"))
+    )
+    latest = valid_samples(readings).agg(F.max("ts").alias("latest"))
+    last_of_day = F.col("next_ts").isNull()
+    silence = F.unix_micros(F.coalesce("gap_end", "latest")) - F.unix_micros("since")
+    return (
+        spells.where(F.col("since").isNotNull())
+        .withColumn("next_ts", F.lead("since").over(Window.partitionBy("tag", "day").orderBy("since")))
+        .where(last_of_day | (F.unix_micros("next_ts") - F.unix_micros("since") > longest_minutes * MICROS_PER_MINUTE))
+        .join(days, ["tag", "day"])
+        .crossJoin(F.broadcast(latest))
+        .withColumn("gap_end", F.coalesce("next_ts", "next_day_ts"))
+        .where(silence > longest_minutes * MICROS_PER_MINUTE)
+        .select(
+            "tag",
+            F.col("since").alias("gap_start"),
+            "gap_end",
+            (silence / MICROS_PER_MINUTE).alias("minutes"),
+            F.col("value").alias("held_value"),
+            (F.col("bad") + F.when(last_of_day, F.col("more")).otherwise(0)).alias("bad_readings"),
+        )
+    )

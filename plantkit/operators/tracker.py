@@ -286,3 +286,70 @@ def claim_task_tree(keys: DataFrame, rows: DataFrame, names: DataFrame) -> DataF
         .join(task_names, "task_row_id", "left")
         .select("task_row_id", "phase_row_id", "claim_row_id", "claim_id", "phase_name", "task_name")
     )
+
+
+def claim_progress(keys: DataFrame, tree: DataFrame, statuses: DataFrame, done: str = "Complete") -> DataFrame:
+    """Per claim row of the tracker: its tasks, those done, and the next one in sheet order.
+
+    ``statuses``: ``row_id, row_number, status`` of the tracker's rows.
+    """
+    tasks = tree.join(statuses.withColumnRenamed("row_id", "task_row_id"), "task_row_id", "left")
+    is_done = F.coalesce(F.col("status") == done, F.lit(False))
+    position = F.struct(F.col("row_number").isNull(), F.col("row_number"), F.col("task_row_id"))
+    counted = tasks.groupBy("claim_row_id").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if(is_done).alias("tasks_done"),
+        F.min_by(F.struct("task_row_id", "phase_name", "task_name"), F.when(~is_done, position)).alias("next"),
+    )
+    claims = keys.where(F.col("sheet_type") == "tracker").select(F.col("row_id").alias("claim_row_id"), "claim_id")
+    return claims.join(counted, "claim_row_id", "left").select(
+        "claim_row_id",
+        "claim_id",
+        F.coalesce("tasks", F.lit(0)).cast("bigint").alias("tasks"),
+        F.coalesce("tasks_done", F.lit(0)).cast("bigint").alias("tasks_done"),
+        F.col("next.task_row_id").alias("next_task_row_id"),
+        F.col("next.phase_name").alias("next_phase"),
+        F.col("next.task_name").alias("next_task"),
+    )
+
+
+def claim_audit(records: DataFrame, eligible: DataFrame, manual: DataFrame, keys: DataFrame, plan: DataFrame) -> DataFrame:
+    """Where each claim id stands, spaces at its ends aside; all lists meet in one aggregate.
+
+    ``added_again``: the tracker has the claim, but the plan adds it, as its id there has stray spaces.
+    ``left_behind``: the tracker still has a claim that is archived, or that no list holds any more.
+    """
+
+    def seen(rows: DataFrame, claim_id: Column, where: str | Column) -> DataFrame:
+        return rows.select(F.trim(claim_id).alias("claim_id"), (F.lit(where) if isinstance(where, str) else where).alias("place"))
+
+    claim_id = F.col("claim_id")
+    places = (
+        seen(records, F.col("record_id").cast("string"), "record")
+        .unionByName(seen(eligible, claim_id, "eligible"))
+        .unionByName(seen(manual, claim_id, "manual"))
+        .unionByName(seen(keys, claim_id, F.col("sheet_type")))
+        .unionByName(seen(plan.where("operation = 'add'"), claim_id, "added"))
+    )
+
+    def count(place: str) -> Column:
+        return F.count_if(F.col("place") == place)
+
+    return (
+        places.where(claim_id.isNotNull())
+        .groupBy("claim_id")
+        .agg(
+            (count("record") > 0).alias("has_record"),
+            (count("eligible") > 0).alias("qualifies"),
+            (count("manual") > 0).alias("manual"),
+            count("tracker").alias("tracker_rows"),
+            count("archive").alias("archive_rows"),
+            (count("added") > 0).alias("added"),
+        )
+        .where("qualifies or manual or tracker_rows + archive_rows > 0")
+        .select(
+            "claim_id", "has_record", "qualifies", "manual", "tracker_rows", "archive_rows",
+            F.expr("added and tracker_rows > 0").alias("added_again"),
+            F.expr("tracker_rows > 0 and (archive_rows > 0 or not (qualifies or manual))").alias("left_behind"),
+        )
+    )

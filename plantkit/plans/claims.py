@@ -136,6 +136,11 @@ class ClaimSync:
     def keys(self) -> DataFrame:
         return tr.sheet_keys(self.catalog, self.columns, self.rows, self.field_map)
 
+    @cached_property
+    def tracker_rows(self) -> DataFrame:
+        tracker = sh.claim_sheets(self.catalog).where(F.col("sheet_type") == "tracker")
+        return self.rows.join(tracker, "sheet_id", "left_semi")
+
     @cached_property
     def deduped(self) -> DataFrame:
         keys = tr.dedupe_keys(self.keys)
@@ -387,10 +392,21 @@ def apply_claim_upsert(spark: SparkSession, base: str, out_dir: str | None = Non
 
 def claim_task_tree(spark: SparkSession, base: str) -> DataFrame:
     job = ClaimSync(spark, base)
-    tracker = sh.claim_sheets(job.catalog).where(F.col("sheet_type") == "tracker")
-    rows = job.rows.join(tracker, "sheet_id", "left_semi")
-    names = sh.row_title_text(rows, job.columns, sh.NAME_TITLE)
-    return tr.claim_task_tree(job.keys, rows, names)
+    names = sh.row_title_text(job.tracker_rows, job.columns, sh.NAME_TITLE)
+    return tr.claim_task_tree(job.keys, job.tracker_rows, names)
+
+
+def claim_progress(spark: SparkSession, base: str) -> DataFrame:
+    """How far each claim in the tracker has come in its task plan, and what is next."""
+    job = ClaimSync(spark, base)
+    return tr.claim_progress(job.keys, claim_task_tree(spark, base), sh.row_statuses(job.tracker_rows, job.columns))
+
+
+def claim_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Where every claim stands, to find tracker rows that the sync doubles or leaves behind."""
+    job = ClaimSync(spark, base)
+    plan = tr.plan_upsert(job.active, job.deduped)
+    return tr.claim_audit(job.records.select("record_id").distinct(), job.eligible, job.manual, job.keys, plan)
 
 
 # -- template --------------------------------------------------------------------
@@ -508,3 +524,19 @@ def outage_telemetry(
     spans = ou.outage_spans(job.records, job.record_fields, start, end)
     history, catalog, readings = (read_table(spark, base, t) for t in ("price_history", "point_catalog", "sensor_readings"))
     return ou.outage_telemetry(spans, history, catalog, readings, start, end)
+
+
+def outage_energy(
+    spark: SparkSession, base: str, start: datetime = TELEMETRY_START, end: datetime = TELEMETRY_END
+) -> DataFrame:
+    """Energy recorded during each outage beside what the week before would have given: lost production."""
+    job = ClaimSync(spark, base)
+    spans = ou.outage_spans(job.records, job.record_fields, start, end)
+    history, catalog, readings = (read_table(spark, base, t) for t in ("price_history", "point_catalog", "sensor_readings"))
+    return ou.outage_energy(spans, history, catalog, readings, start, end)
+
+
+def unit_downtime(spark: SparkSession, base: str) -> DataFrame:
+    """Hours per month in which each unit was out of service, the basis of availability figures."""
+    job = ClaimSync(spark, base)
+    return ou.unit_downtime(job.records, job.record_fields)

@@ -190,3 +190,8 @@ def run_price_sync(
         stage.write_json_lines(ops.export_rows(appended), export_dir)
     log.info("price sync: %s", counts)
     return counts
+
+
+def price_schedule(spark: SparkSession, base: str) -> DataFrame:
+    """Every plant's threshold prices after the sync, as periods with a start and an end."""
+    return ops.price_schedule(updated_price_history(spark, base))

@@ -146,3 +146,8 @@ def telemetry_from_summaries(spark: SparkSession, base: str, out_dir: str | None
     path = out_dir or fresh_path(spark, "telemetry_from_summaries")
     stage.write_monthly(table, path)
     return spark.read.parquet(path).select("tag", "Timestamp", "Average", "Minimum", "Maximum", "year", "month")
+
+
+def sensor_gaps(spark: SparkSession, base: str, longest_minutes: int = 60) -> DataFrame:
+    """When sensors fell silent for over an hour, so that summaries only repeat their last value."""
+    return ts.sensor_gaps(_readings(spark, base), longest_minutes)

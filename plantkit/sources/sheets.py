@@ -20,6 +20,7 @@ TEMPLATE_SHEET = "Insurance Claim Task Template"
 
 # Column title holding a tracker row's display name.
 NAME_TITLE = "Claim Name / Task Name"
+STATUS_TITLE = "Status"
 
 DEFAULT_COLUMN_TYPE = "TEXT_NUMBER"
 
@@ -198,3 +199,12 @@ def row_title_text(rows: DataFrame, columns: DataFrame, title: str) -> DataFrame
     joined = rows.select("sheet_id", "row_id", "cells").join(F.broadcast(chosen), "sheet_id", "left")
     cell = cell_at(F.col("cells"), F.col("_title_col"))
     return joined.select("row_id", F.coalesce(cell["displayValue"], cell["value"]).alias("name"))
+
+
+def row_statuses(rows: DataFrame, columns: DataFrame, title: str = STATUS_TITLE) -> DataFrame:
+    """``row_id, row_number, status`` of sheet rows; of several status cells in a row the last counts."""
+    chosen = title_columns(columns).where(F.col("title") == title).select("sheet_id", F.col("column_id").alias("status_column"))
+    found = F.try_element_at(F.filter("cells", lambda c: c["columnId"] == F.col("status_column")), F.lit(-1))
+    return rows.join(chosen, "sheet_id", "left").select(
+        "row_id", "row_number", F.coalesce(found["displayValue"], found["value"]).alias("status")
+    )
