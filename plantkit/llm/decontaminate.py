@@ -145,11 +145,16 @@ def contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with all their columns."""
-    bad = contamination(docs, benchmark, id_col, text_col).where("contaminated").select(F.col(id_col).alias("bad_id"))
-    whole = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"))
-    return whole.join(bad, F.col("id").eqNullSafe(F.col("bad_id")), "left_anti").select("doc.*")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with all their columns.
+
+    Only a row's text decides, so null and repeated ids do no harm; null and empty texts stay.
+    """
+    digest = F.sha2(F.col(text_col), 256)
+    texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text")).where("text is not null")
+    bad = contamination(texts, benchmark, "digest", "text").where("contaminated").select(F.col("digest").alias("bad"))
+    whole = docs.select(F.struct("*").alias("doc"), digest.alias("digest"))
+    return whole.join(bad, F.col("digest") == F.col("bad"), "left_anti").select("doc.*")
 
 
 def document_contamination(spark: SparkSession, base: str) -> DataFrame:

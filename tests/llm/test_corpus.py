@@ -288,6 +288,15 @@ def test_wrapper_generalizes():
     assert html_text.align(["a", "(li #text)+", "b"], ["a", "b", "c"]) == ["a", "(li #text)*", "b", "(c)?"]
 
 
+def test_contaminated_rows_go_by_their_text(spark):
+    item, clean = (" ".join(words(random.Random(k), 20)) for k in (1, 2))
+    rows = [(None, item, 1), (None, clean, 2), (5, item, 3), (5, clean, 4), (6, None, 5), (None, "", 6), (7, item, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest long")
+    benchmark = spark.createDataFrame([("i", item)], "item_id string, text string")
+    kept = decontaminate.drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and {r["digest"] for r in kept.collect()} == {2, 4, 5, 6}
+
+
 def test_url_rules(spark):
     urls = [None, "no scheme", "HTTP://WWW.Example.ORG/es/1?x", "http://example.org/en/12", "http://b.com/de/1#t", "http://b.net/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
