@@ -70,11 +70,16 @@ class LanguageFilter:
     def build(languages: list[str], counts: np.ndarray) -> LanguageFilter:
         """From the n-gram counts by language (row) and code; languages come most frequent first."""
         kind = np.uint8 if len(languages) <= 8 else np.uint64
-        rates = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        member = (counts > 0) & (rates >= SHARE_OF_HIGHEST_RATE * rates.max(axis=0, initial=0))
+        totals = np.maximum(counts.sum(axis=1), 1)
+        # One language at a time: the table of counts is large, and so is every copy of it.
+        highest = np.zeros(counts.shape[1], (counts[:0] / totals[:0, None]).dtype)
+        for row, total in zip(counts, totals):
+            np.maximum(highest, row / total, out=highest)
+        highest *= SHARE_OF_HIGHEST_RATE
         slots = np.zeros(1 << FILTER_BITS, kind)
         for k in range(len(languages)):
-            for at in _slots(np.flatnonzero(member[k]).astype(np.uint32)):
+            member = (counts[k] > 0) & (counts[k] / totals[k] >= highest)
+            for at in _slots(np.flatnonzero(member).astype(np.uint32)):
                 slots[at] |= kind(1 << k)
         filled = np.array([np.count_nonzero(slots & kind(1 << k)) for k in range(len(languages))]) / len(slots)
         return LanguageFilter(languages, slots, filled**2)

@@ -109,17 +109,20 @@ class ToxicityModel:
         ``holding`` tells for each bucket how many labelled texts hold it.
         """
         rng = np.random.default_rng(seed)
-        docs = []
+        blocks = []
         for _, data, offsets in text_blocks(texts):
             buckets, at = _words(data, offsets)
-            docs += [buckets[:, a:b] for a, b in zip(at[:-1], at[1:])]
+            blocks.append((buckets.astype(np.int32), at))
         rare = np.append(holding < MIN_TEXTS, True)
         # What the sample lacks has nothing to learn from and must not add noise either.
         absent = np.ones(BUCKETS + 1, bool)
-        for doc in docs:
-            absent[doc] = False
+        for buckets, _ in blocks:
+            absent[buckets] = False
         self.vectors[rare | absent] = 0
-        docs = [np.where(rare[doc], -1, doc) for doc in docs]
+        docs = []
+        for buckets, at in blocks:
+            buckets[rare[buckets]] = -1
+            docs += [buckets[:, a:b] for a, b in zip(at[:-1], at[1:])]
         weight = np.where(toxic == 1, np.sqrt((toxic == 0).sum() / max(1, (toxic == 1).sum())), 1.0)
         squares = [np.full(x.shape, 1e-2, np.float32) for x in (self.vectors, *self.filters, self.output)]
 

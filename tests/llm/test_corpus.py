@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -186,6 +187,16 @@ def test_language_and_toxicity_held_out(spark, data_dir):
     assert judged.select(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_language_filter_makes_no_copy_of_the_counts():
+    counts = np.zeros((16, 1 << language_id.CODE_BITS), np.float32)
+    counts[np.arange(1000) % 16, np.arange(1000) * 7 + 1] = 1
+    tracemalloc.start()
+    language_id.LanguageFilter.build([f"l{k}" for k in range(16)], counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < counts.nbytes / 2
+
+
 def test_toxicity_learns_from_all_labels(spark):
     rng = random.Random(5)
     rows = []
