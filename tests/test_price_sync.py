@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantkit.functions import dates
 from plantkit.operators import prices as ops
+from plantkit.streaming.incremental import price_history_as_of, run_incremental_price_sync
 
 HISTORY_SCHEMA = (
     "ElementCode string, PlantName string, GlobalPlantcode string, PlantCode string, "
@@ -143,3 +144,19 @@ def test_equal_dated_titles_keep_their_own_cells(spark):
     got = {r["column_id"]: r["price_text"] for r in ops.unpivot_dated(catalog, columns, rows).collect()}
     assert got == {12: "7.5", 13: None, 14: "n/a"}
     assert [(r["column_id"], r["Subplant"], r["EconomicThresholdPrice"]) for r in ops.price_candidates(catalog, columns, rows).collect()] == [(12, 2, 7.5)]
+
+
+def test_the_sheet_layout_is_worked_out_once_for_all_snapshots(spark, data_dir, scratch_dir, monkeypatch):
+    made = []
+    layout = ops.price_layout
+    monkeypatch.setattr(ops, "price_layout", lambda *tables: made.append(1) or layout(*tables))
+    catalog, columns, rows, history = (
+        spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("sheet_catalog", "sheet_columns", "sheet_rows", "price_history")
+    )
+    for k in range(2):
+        rows.where(f"row_id % 2 = {k}").coalesce(1).write.parquet(f"{scratch_dir}/landing/file{k}")
+    run_incremental_price_sync(
+        spark, f"{scratch_dir}/landing/*", catalog, columns, history, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"
+    ).awaitTermination()
+    assert len(made) == 1
+    assert price_history_as_of(spark, history, f"{scratch_dir}/out").count() > history.count()
