@@ -24,6 +24,8 @@ from pyspark.sql.window import Window
 from plantkit.operators.ordering import ordered_position
 
 MICROS_PER_MINUTE = 60_000_000
+# Readings that one task sorts at once. Spark sizes tasks by compressed bytes, of which a reading has few.
+READINGS_PER_TASK = 250_000
 
 
 def epoch_micros(dt: datetime) -> int:
@@ -248,14 +250,16 @@ def sensor_gaps(readings: DataFrame, longest_minutes: int = 60) -> DataFrame:
     readings before it, comes from one row per tag and day.
     """
     usable = F.col("value").isNotNull() & ~F.isnan("value")
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, readings.count() // READINGS_PER_TASK)
     moments = (
         readings.where(F.col("ts").isNotNull())
-        .groupBy("tag", "ts")
+        .select("tag", F.to_date("ts").alias("day"), "ts", "value", "received_at", "reading_id")
+        .repartition(tasks, "tag", "day")
+        .groupBy("tag", "day", "ts")
         .agg(
             F.max_by("value", F.when(usable, F.struct("received_at", "reading_id"))).alias("value"),
             F.count_distinct(F.when(~usable, F.col("reading_id"))).alias("bad"),
         )
-        .withColumn("day", F.to_date("ts"))
     )
     in_day = Window.partitionBy("tag", "day").orderBy("ts")
     sampled = F.col("value").isNotNull()

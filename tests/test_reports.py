@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from plantkit.operators import outages as ou
 from plantkit.operators import prices as pr
+from plantkit.operators import timeseries
 from plantkit.operators import tracker as tr
 from plantkit.operators.timeseries import sensor_gaps
 from plantkit.sources.sheets import row_statuses
@@ -50,6 +51,13 @@ def test_sensor_gaps_match_brute_force(spark):
     assert sensor_gaps(spark.createDataFrame([], READING_SCHEMA)).count() == 0
 
 
+def test_silent_sensors_take_more_tasks_with_more_readings(spark, monkeypatch, capsys):
+    rows = [(k, "a", START + timedelta(hours=k), 1.0, None, START) for k in range(900)]
+    monkeypatch.setattr(timeseries, "READINGS_PER_TASK", 50, raising=False)
+    sensor_gaps(spark.createDataFrame(rows, READING_SCHEMA)).explain()
+    assert ", 18), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def _ms(*at):
     return datetime(*at, tzinfo=timezone.utc).timestamp() * 1000
 
