@@ -143,7 +143,7 @@ def test_cuts_are_the_cheapest():
     assert sum((20 - (at[b] - at[a]) if b < 40 else 0) + penalty[b] for a, b in zip(cuts, cuts[1:])) == cost[40]
 
 
-def test_repeated_bytes(docs, texts):
+def assert_repeats_found(docs, texts):
     data = {k: (t or "").encode() for k, t in texts.items()}
     seen = {}
     for text in data.values():
@@ -156,6 +156,34 @@ def test_repeated_bytes(docs, texts):
         assert r["kept_sha256"] == hashlib.sha256(bytes(c for b, c in enumerate(text) if b not in gone)).hexdigest()
 
 
+def test_repeated_bytes(docs, texts):
+    assert_repeats_found(docs, texts)
+
+
+@pytest.mark.parametrize("frequent", [1, repeated_text.FREQUENT])
+def test_repeated_bytes_of_periodic_texts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_text, "FREQUENT", frequent)
+    rng = random.Random(6)
+    passage = " ".join(words(rng, 150))
+    texts = {}
+    for k in range(40):
+        period = rng.choice(["he. Is on", "x", " ".join(words(rng, 12)), passage[:90]])
+        shared = period * (rng.randrange(300, 900) // len(period)) if k % 2 else passage[rng.randrange(80) : rng.randrange(460, 600)]
+        texts[k] = " ".join(words(rng, rng.randrange(60))) + shared + " ".join(words(rng, rng.randrange(60)))
+    assert_repeats_found(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts)
+
+
+def test_periodic_texts_make_no_large_group():
+    texts = pa.array([f"{k} " + "he. Is on" * 500 + f" {k}" for k in range(20)])
+    batch = pa.RecordBatch.from_arrays([pa.array([b"%08d" % k for k in range(20)]), texts], names=["digest", "text"])
+    (found,) = repeated_text._find_anchors([batch])
+    assert sum(map(len, found["codes"].to_pylist())) > 20 * 400
+    again = pa.array([[{"code": c, "frequent": True} for c in set(codes)] for codes in found["codes"].to_pylist()])
+    rows = pa.Table.from_batches(repeated_text._surroundings([batch.append_column("again", again)]))
+    groups = rows.filter(rows["around"].is_valid()).group_by("code").aggregate([("code", "count")])
+    assert max(groups["code_count"].to_pylist()) < 20 * 8
+
+
 def test_forward_recursion_is_exact():
     rng = np.random.default_rng(3)
     k = hmm_score.STATES
